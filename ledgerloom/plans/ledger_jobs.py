@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import columns as C
 from ledgerloom.operators import reconcile, rollups, serving, state
-from ledgerloom.plans import storage
+from ledgerloom.plans import snapshot, storage
 from ledgerloom.plans.ledger import LedgerModel
 from ledgerloom.session import work_dir
 from ledgerloom.sources.logs import LedgerLogs, clean_deposits, clean_prices, latest_delivery
@@ -253,3 +253,9 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     logs = LedgerLogs.read(spark, data_dir)
     return reconcile.ledger_audit(reconcile.live_model(logs), [getattr(t, n) for n in TYPED_LOGS])
+
+
+def ledger_snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all nine tables as new published versions; one status row per table."""
+    report = snapshot.rebuild(spark, LedgerLogs.read(spark, data_dir), work_dir(spark, "snapshot"))
+    return report.select("table_name", "row_count", "status")

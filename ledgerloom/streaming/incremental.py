@@ -1,0 +1,108 @@
+"""Recompute only what a batch of events can change.
+
+A batch touches a set of *dirty terms*. Vault and term rows depend only on the
+events of their own term, so recomputing them over the logs restricted to the
+dirty terms gives exactly the rows a full rebuild would give. Pair rollups
+depend on every triple of the pair, so the affected pairs are found first and
+all their triples are reread.
+
+Restrictions are semi joins against the dirty keys. The dirty set is a
+DataFrame, never collected; adaptive execution broadcasts it when its
+measured size is small and shuffles otherwise.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions import columns as C
+from ledgerloom.operators import rollups, state
+from ledgerloom.plans.ledger import LedgerModel
+from ledgerloom.sources.logs import LedgerLogs
+
+ROLES = ("term_id", "counter_term_id", "subject_id", "predicate_id", "object_id")
+
+
+def _semi(df: DataFrame, keys: DataFrame, on: str, key_col: str = "term_id") -> DataFrame:
+    return df.join(keys.select(F.col(key_col).alias(on)).distinct(), on, "left_semi")
+
+
+def restrict_logs(logs: LedgerLogs, dirty: DataFrame) -> LedgerLogs:
+    """The logs of the dirty terms only (atoms, money and prices by term)."""
+    return LedgerLogs(
+        atoms=_semi(logs.atoms, dirty, "term_id"),
+        triples=logs.triples,
+        deposits=_semi(logs.deposits, dirty, "term_id"),
+        redeems=_semi(logs.redeems, dirty, "term_id"),
+        prices=_semi(logs.prices, dirty, "term_id"),
+    )
+
+
+def vaults_of(logs: LedgerLogs, dirty: DataFrame) -> DataFrame:
+    """Vault rows of the dirty terms, equal to a full rebuild's rows for them."""
+    return LedgerModel(restrict_logs(logs, dirty)).vault
+
+
+def positions_of(logs: LedgerLogs, dirty: DataFrame) -> DataFrame:
+    r = restrict_logs(logs, dirty)
+    return state.position(r.deposits, r.redeems)
+
+
+def terms_of(logs: LedgerLogs, dirty: DataFrame) -> DataFrame:
+    """Term registry rows of the dirty terms."""
+    model = LedgerModel(restrict_logs(logs, dirty))
+    triples = state.triple_state(logs.triples)
+    sides = triples.select(F.explode(F.array("term_id", "counter_term_id")).alias("term_id")).filter(
+        F.col("term_id").isNotNull()
+    )
+    as_triple = _semi(sides, dirty, "term_id").select("term_id", F.col("term_id").alias("counter_term_id"))
+    reg = rollups.term_registry(model.atom, as_triple, model.vault)
+    return _semi(reg, dirty, "id")
+
+
+def affected_triples(triples: DataFrame, dirty: DataFrame) -> DataFrame:
+    """Triples in which a dirty term plays any role, each once.
+
+    Roles are exploded into rows and equi-joined, never an OR join.
+    """
+    roles = triples.select(
+        "term_id", F.explode(F.array(*[F.col(r) for r in ROLES])).alias("role_id")
+    ).filter(F.col("role_id").isNotNull())
+    hit = roles.join(dirty.select(F.col("term_id").alias("role_id")).distinct(), "role_id", "left_semi")
+    return hit.select("term_id").distinct()
+
+
+def affected_pairs(triples_before: DataFrame, triples_after: DataFrame, dirty: DataFrame, first: str, second: str) -> DataFrame:
+    """Pairs of every affected triple, before and after the batch."""
+    parts = []
+    for t in (triples_before, triples_after):
+        hit = affected_triples(t, dirty)
+        parts.append(t.join(hit, "term_id", "left_semi").select(first, second))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def pair_rollup_of(logs: LedgerLogs, pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """The pair rollup for the given pairs, rereading every triple of each pair."""
+    triples = state.triple_state(logs.triples)
+    members = triples.join(pairs, [first, second], "left_semi")
+    sides = members.select(F.explode(F.array("term_id", "counter_term_id")).alias("term_id")).filter(
+        F.col("term_id").isNotNull()
+    )
+    vaults = vaults_of(logs, sides)
+    tv = rollups.triple_vault(members, vaults)
+    tt = rollups.triple_term(tv)
+    if first == "predicate_id":
+        return rollups.predicate_object(members, tt)
+    return rollups.subject_predicate(members, tt)
+
+
+def replace_rows(stored: DataFrame, fresh: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Stored rows outside ``keys``, plus the recomputed rows for them."""
+    return stored.join(keys.select(*on).distinct(), on, "left_anti").unionByName(fresh.select(*stored.columns))
+
+
+def normalised_money_keys(df: DataFrame) -> DataFrame:
+    return df.select(C.normalize_term("term_id").alias("term_id"))
