@@ -353,3 +353,43 @@ def ledger_contract(tables: Tables) -> str | None:
 def event_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return event_scope_filter_for(t, LEDGER_NETWORK, ledger_contract(t) or "", LEDGER_START_BLOCK)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, registered as views by
+# their names. Tests compare the Spark jobs with these statements.
+
+STREAM_READ_COUNTS_SQL = """
+SELECT stream, count(*) AS entries, count(DISTINCT entry_id) AS distinct_entries,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       count(*) FILTER (WHERE coalesce(event_data, data, payload) IS NULL) AS no_body
+FROM stream_entries GROUP BY stream
+"""
+
+NORMALIZE_EVENT_KEYS_SQL = """
+SELECT transaction_hash, log_index, term_id AS raw_term_id,
+       CASE WHEN starts_with(term_id, '0x') OR starts_with(term_id, '0X') THEN term_id ELSE '0x' || term_id END AS term_id,
+       printf('0x%x', block_number) AS block_hex, block_number AS block_back
+FROM deposited_events
+"""
+
+CAST_AMOUNTS_SQL = """
+SELECT transaction_hash, log_index, created_at,
+       CASE WHEN regexp_full_match(assets, '[0-9]{1,38}') THEN assets::DECIMAL(38,0) END AS assets,
+       CASE WHEN regexp_full_match(assets_after_fees, '[0-9]{1,38}') THEN assets_after_fees::DECIMAL(38,0) END AS assets_after_fees,
+       CASE WHEN regexp_full_match(shares, '[0-9]{1,38}') THEN shares::DECIMAL(38,0) END AS shares,
+       CASE WHEN regexp_full_match(total_shares, '[0-9]{1,38}') THEN total_shares::DECIMAL(38,0) END AS total_shares,
+       (NOT coalesce(regexp_full_match(assets, '[0-9]{1,38}'), false))::INT
+     + (NOT coalesce(regexp_full_match(assets_after_fees, '[0-9]{1,38}'), false))::INT
+     + (NOT coalesce(regexp_full_match(shares, '[0-9]{1,38}'), false))::INT
+     + (NOT coalesce(regexp_full_match(total_shares, '[0-9]{1,38}'), false))::INT AS bad_amounts
+FROM deposited_events
+"""
+
+GENERIC_EVENT_LOG_SQL = """
+SELECT transaction_hash, log_index,
+       arg_max(event_name, created_at) AS event_name,
+       arg_max(event_data, created_at) AS event_data,
+       min(created_at) AS first_seen_at,
+       coalesce(json_valid(arg_max(event_data, created_at)), false) AS parsed
+FROM generic_events GROUP BY transaction_hash, log_index
+"""

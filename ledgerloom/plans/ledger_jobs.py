@@ -259,3 +259,32 @@ def ledger_snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all nine tables as new published versions; one status row per table."""
     report = snapshot.rebuild(spark, LedgerLogs.read(spark, data_dir), work_dir(spark, "snapshot"))
     return report.select("table_name", "row_count", "status")
+
+
+# Reference SQL (DuckDB dialect) over the same tables, registered as views by
+# their names. Tests compare the Spark jobs with these statements.
+
+VAULT_PRICE_STATE_SQL = """
+WITH d AS (
+  SELECT transaction_hash, log_index, arg_max(COLUMNS(* EXCLUDE (transaction_hash, log_index)), created_at)
+  FROM share_price_changed_events GROUP BY transaction_hash, log_index
+),
+v AS (
+  SELECT CASE WHEN starts_with(term_id, '0x') OR starts_with(term_id, '0X') THEN term_id ELSE '0x' || term_id END AS term_id,
+         curve_id, share_price::DECIMAL(38,0) AS share_price, total_assets::DECIMAL(38,0) AS total_assets,
+         total_shares::DECIMAL(38,0) AS total_shares, vault_type, block_number, log_index, block_timestamp
+  FROM d
+  WHERE regexp_full_match(share_price, '[0-9]{1,38}') AND regexp_full_match(total_assets, '[0-9]{1,38}')
+    AND regexp_full_match(total_shares, '[0-9]{1,38}')
+)
+SELECT term_id, curve_id,
+       arg_max(share_price, (block_number, log_index)) AS current_share_price,
+       arg_max(total_assets, (block_number, log_index)) AS total_assets,
+       arg_max(total_shares, (block_number, log_index)) AS total_shares,
+       CASE arg_max(vault_type, (block_number, log_index)) WHEN 0 THEN 'Atom' WHEN 1 THEN 'Triple' WHEN 2 THEN 'CounterTriple' END AS vault_type,
+       max(block_number) AS last_price_event_block,
+       arg_max(log_index, (block_number, log_index)) AS last_price_event_log_index,
+       min(block_timestamp) AS created_at,
+       arg_max(block_timestamp, (block_number, log_index)) AS updated_at
+FROM v GROUP BY term_id, curve_id
+"""

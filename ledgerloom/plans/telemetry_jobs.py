@@ -109,3 +109,66 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derived series to alert episodes to the delivery digest, in one plan."""
     return alert_digest(spark, data_dir)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, registered as views by
+# their names. Tests compare the Spark jobs with these statements.
+
+EVENT_MIX_SQL = """
+WITH c AS (
+  SELECT to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, event_type, count(*) AS events
+  FROM process_log GROUP BY ALL
+)
+SELECT window_start, event_type, events,
+       100.0 * events / sum(events) OVER (PARTITION BY window_start) AS pct
+FROM c
+"""
+
+OPERATION_RATES_SQL = """
+WITH ops(event_type, operation) AS (VALUES
+  ('Deposited', 'position_update'), ('Deposited', 'vault_aggregation'), ('Deposited', 'term_aggregation'),
+  ('Redeemed', 'position_update'), ('Redeemed', 'vault_aggregation'), ('Redeemed', 'term_aggregation'),
+  ('SharePriceChanged', 'vault_update'), ('SharePriceChanged', 'term_aggregation'),
+  ('AtomCreated', 'term_initialization'), ('TripleCreated', 'term_initialization'))
+SELECT to_timestamp(floor(epoch_us(p.ts) / 300000000) * 300) AS window_start, p.event_type, o.operation,
+       count(*) AS count, count(*) / 300.0 AS rate
+FROM process_log p JOIN ops o USING (event_type)
+WHERE p.ok
+GROUP BY ALL
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH b(le, ub) AS (VALUES ('0.001', 0.001), ('0.005', 0.005), ('0.01', 0.01), ('0.025', 0.025), ('0.05', 0.05),
+  ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5), ('1', 1.0), ('2.5', 2.5), ('5', 5.0), ('10', 10.0), ('+Inf', 'inf'::DOUBLE))
+SELECT p.event_type, b.le, count(*) FILTER (WHERE p.duration_s <= b.ub) AS cumulative,
+       count(*) AS total_count, sum(p.duration_s) AS total_seconds
+FROM process_log p CROSS JOIN b
+GROUP BY p.event_type, b.le
+"""
+
+SILENT_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT ts FROM process_log),
+p AS (SELECT lag(ts) OVER (ORDER BY ts) AS gap_start, ts AS gap_end FROM t)
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_s
+FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 600
+"""
+
+LATENCY_SUMMARY_SQL = """
+WITH w AS (
+  SELECT to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, *
+  FROM process_log
+),
+g AS (
+  SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 300 SECOND)) AS window_start FROM w
+),
+a AS (
+  SELECT window_start, count(*) AS events, avg(duration_s) AS md, avg(cascade_s) AS mc,
+         sum(cascade_s) AS sc, sum(duration_s) AS sd, count(*) FILTER (WHERE duration_s <= 1) AS w1
+  FROM w GROUP BY window_start
+)
+SELECT g.window_start, coalesce(a.events, 0) AS events, coalesce(a.md, 0) AS mean_duration_s,
+       coalesce(a.mc, 0) AS mean_cascade_s,
+       coalesce(CASE WHEN a.sd <> 0 THEN 100.0 * a.sc / a.sd END, 0) AS cascade_overhead_pct,
+       coalesce(100.0 * a.w1 / nullif(a.events, 0), 0) AS within_1s_pct
+FROM g LEFT JOIN a USING (window_start)
+"""
