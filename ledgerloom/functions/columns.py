@@ -6,6 +6,8 @@ code generation. The only Python is the two Arrow-batched hash UDFs at the end.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ AMOUNT_PATTERN = r"^[0-9]{1,38}$"
 ACCOUNT_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}$"
 HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+$"
 AMOUNT_TYPE = "decimal(38,0)"
+_EVEN_HEX = re.compile(r"(?:[0-9a-fA-F]{2})*")
 WEI = 10**18  # one whole token or share in 1e-18 units
 
 # vault_type codes and their labels: 0 atom, 1 triple, 2 counter triple
@@ -145,9 +148,10 @@ def decode_hex_payload(c: str | Column) -> tuple[Column, Column, Column]:
 
 @pandas_udf(StringType())
 def _checksum_udf(keys: pd.Series) -> pd.Series:
-    uniq = pd.unique(keys.dropna())
-    mapping = dict(zip(uniq, keccak.checksum_hex40(list(uniq))))
-    return keys.map(mapping)
+    values = keys.tolist()
+    uniq = sorted({k for k in values if isinstance(k, str)})
+    mapping = dict(zip(uniq, keccak.checksum_hex40(uniq)))
+    return pd.Series([mapping.get(k) if isinstance(k, str) else None for k in values], dtype=object)
 
 
 def checksum(key: str | Column) -> Column:
@@ -162,11 +166,10 @@ def checksum(key: str | Column) -> Column:
 
 @pandas_udf(StringType())
 def _counter_udf(digits: pd.Series) -> pd.Series:
-    good = digits.dropna()
-    good = good[good.str.fullmatch(r"([0-9a-fA-F]{2})*")]
-    uniq = pd.unique(good)
+    values = digits.tolist()
+    uniq = sorted({d for d in values if isinstance(d, str) and _EVEN_HEX.fullmatch(d)})
     mapping = dict(zip(uniq, keccak.counter_term_hex([bytes.fromhex(u) for u in uniq])))
-    return digits.map(mapping)
+    return pd.Series([mapping.get(d) if isinstance(d, str) else None for d in values], dtype=object)
 
 
 def counter_term(term_id: str | Column) -> Column:
