@@ -147,13 +147,13 @@ TX_COLUMNS = [
 
 
 def _jtype(v: Column, path: str) -> Column:
-    """JSON type name of a field ('STRING', 'BIGINT', 'OBJECT<...>', 'NULL'...), null if absent."""
+    """JSON type name of a field ('STRING', 'BIGINT', 'OBJECT<...>', 'VOID' for null), null if absent."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
 def _present(v: Column, path: str) -> Column:
     t = _jtype(v, path)
-    return t.isNotNull() & (t != "NULL")
+    return t.isNotNull() & ~t.isin("NULL", "VOID")
 
 
 def _path(name: str) -> str:

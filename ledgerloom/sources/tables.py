@@ -50,7 +50,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     The folder holds many tables, so the source watches the folder and keeps
     only files named for this table.
     """
-    schema = read_table(spark, data_dir, name).schema
+    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet").schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}*.parquet")
