@@ -7,8 +7,10 @@ code generation. The only Python is the two Arrow-batched hash UDFs at the end.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -16,6 +18,11 @@ from pyspark.sql.types import StringType
 
 from ledgerloom.functions import keccak
 
+# The two hash UDFs below are shipped to Python workers by value, with the
+# Keccak code they call, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(keccak)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AMOUNT_PATTERN = r"^[0-9]{1,38}$"
 ACCOUNT_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}$"
 HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+$"
