@@ -311,17 +311,15 @@ def _typed_as(field_name: str, types: str) -> Column:
 def _reason(spec: EventSpec) -> Column:
     """First failing check of one typed event.
 
-    Reads two per-element columns: ``_sig``, the element's JSON type signature
-    (``schema_of_variant``), and ``_v``, every field as text (``from_json``).
+    Reads per-element columns computed once: ``_sig``, the element's JSON type
+    signature (``schema_of_variant``), and ``_s_<field>``, each field as text
+    read from the parsed variant.
     """
 
     def text(f_: str) -> Column:
-        return F.col(f"_v.{f_}")
+        return F.col(f"_s_{f_}")
 
-    tx_text = F.col("_v.transaction_information")
-    tx_present = tx_text.isNotNull()
-    for f_ in ("transaction_hash", "log_index", "block_number"):
-        tx_present = tx_present & F.col(f"_v.transaction_information.{f_}").isNotNull()
+    tx_present = F.col("_tx_present")
     missing = ~tx_present
     for f_ in spec.strings + spec.ints:
         missing = missing | text(f_).isNull()
@@ -330,8 +328,8 @@ def _reason(spec: EventSpec) -> Column:
         bad_type = bad_type | ~_typed_as(f_, "STRING")
     for f_ in spec.ints:
         bad_type = bad_type | ~_typed_as(f_, "|".join(INTEGER_TYPES))
-    log_ok = F.coalesce(C.hex_to_long(F.col("_v.transaction_information.log_index")).isNotNull(), F.lit(False))
-    ts = F.col("_v.transaction_information.block_timestamp")
+    log_ok = F.coalesce(C.hex_to_long(F.col("_tx_log_index")).isNotNull(), F.lit(False))
+    ts = F.col("_tx_block_timestamp")
     ts_ok = ts.isNull() | F.coalesce(C.hex_to_long(ts).isNotNull(), F.lit(False))
     bad_hex = ~(log_ok & ts_ok)
     for f_ in spec.hex_ids:
@@ -351,25 +349,33 @@ def _reason(spec: EventSpec) -> Column:
     )
 
 
-def _text_schema() -> str:
-    tx = ", ".join(f"{c}: string" for c in TX_COLUMNS)
-    fields = ", ".join(f"{f_}: string" for f_ in _all_fields())
-    return f"struct<{fields}, transaction_information: struct<{tx}>>"
-
-
 def with_reason(els: DataFrame) -> DataFrame:
-    """Adds ``reason``: why a typed element is rejected, null when it is good or generic."""
+    """Adds ``reason``: why a typed element is rejected, null when it is good or generic.
+
+    Each element's type signature is computed once, and its fields are read
+    as text by one ``json_tuple`` pass. The generator also keeps the optimizer
+    from pushing the checks below it, which would repeat the field extraction
+    inside every check.
+    """
     el = F.col("element")
-    staged = els.select(
+    fields = _all_fields()
+    tx_fields = ("transaction_hash", "log_index", "block_number", "block_timestamp")
+    staged = els.select("*", F.schema_of_variant(el).alias("_sig"), F.to_json(el).alias("_sx_json"))
+    staged = staged.select(
         "*",
-        F.schema_of_variant(el).alias("_sig"),
-        F.from_json(F.to_json(el), _text_schema()).alias("_v"),
+        F.json_tuple("_sx_json", *fields, "transaction_information").alias(*[f"_s_{f_}" for f_ in fields], "_sx_tx"),
     )
+    staged = staged.select("*", F.json_tuple("_sx_tx", *tx_fields).alias(*[f"_tx_{f_}" for f_ in tx_fields]))
+    present = F.lit(True)
+    for f_ in ("transaction_hash", "log_index", "block_number"):
+        present = present & F.col(f"_tx_{f_}").isNotNull()
+    staged = staged.withColumn("_tx_present", present)
     reason = None
     for name, spec in SPECS.items():
         cond = F.col("event_name") == name
         reason = F.when(cond, _reason(spec)) if reason is None else reason.when(cond, _reason(spec))
-    return staged.withColumn("reason", reason).drop("_sig", "_v")
+    helper = [c for c in staged.columns if c.startswith(("_sig", "_s_", "_sx_", "_tx_"))]
+    return staged.withColumn("reason", reason).drop(*helper)
 
 
 def destination(event_name: Column) -> Column:
