@@ -22,16 +22,20 @@ def _tx_struct(el) -> "F.Column":
     return F.struct(*S.tx_columns(el)).alias("transaction_information")
 
 
+# reasons for which the document writer cannot build a document at all;
+# account and amount texts are stored as delivered
+UNREADABLE = ("missing_field", "bad_type", "bad_hex")
+
+
 def event_documents(els: DataFrame) -> DataFrame:
     """Nested documents for the four money and triple events; no deduplication.
 
-    Elements whose transaction information is unusable are dropped, as the
-    writer cannot store them.
+    Elements with a missing or mistyped field or bad hex are dropped, as the
+    writer cannot deserialize them; ids and amounts are kept as delivered.
     """
     el = F.col("element")
-    chk = S.tx_checks(el)
-    ok = chk["present"] & chk["object"] & chk["hex_ok"]
-    docs = els.filter(F.col("event_name").isin(*DOCUMENT_EVENTS) & ok)
+    checked = S.with_reason(els.filter(F.col("event_name").isin(*DOCUMENT_EVENTS)))
+    docs = checked.filter(F.col("reason").isNull() | ~F.col("reason").isin(*UNREADABLE))
     return docs.select(
         F.lower("event_name").alias("doc_table"),
         "event_id",
