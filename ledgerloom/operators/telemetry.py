@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 COUNTER_PATTERN = r"(_total|_bucket|_sum|_count)$"
 EVENT_TYPES = ("Deposited", "Redeemed", "SharePriceChanged", "AtomCreated", "TripleCreated")
-PAIR_BUCKET_S = 86_400  # time bucket for ordered pair logic; bounds one task's share of a series
+PAIR_BUCKET_S = 3_600  # time bucket for ordered pair logic; bounds one task's share of a series
 
 # database operations implied by one processed event of each type
 OPERATIONS = {

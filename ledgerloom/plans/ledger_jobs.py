@@ -245,8 +245,9 @@ def diff_triple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs, live, snap = _models(spark, data_dir)
-    return reconcile.reconcile_summary(live, snap, logs)
+    """Summary over eighteen derived tables; the cleaned logs are checkpointed once for all."""
+    logs = LedgerLogs.read(spark, data_dir).checkpointed()
+    return reconcile.reconcile_summary(reconcile.live_model(logs), reconcile.snapshot_model(logs), logs)
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +258,8 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all nine tables as new published versions; one status row per table."""
-    report = snapshot.rebuild(spark, LedgerLogs.read(spark, data_dir), work_dir(spark, "snapshot"))
+    logs = LedgerLogs.read(spark, data_dir).checkpointed()
+    report = snapshot.rebuild(spark, logs, work_dir(spark, "snapshot"))
     return report.select("table_name", "row_count", "status")
 
 

@@ -30,13 +30,14 @@ from ledgerloom.sources.tables import Tables
 EVENT_KEY = ["transaction_hash", "log_index"]
 
 
-def latest_delivery(df: DataFrame, arrival: str = "created_at") -> DataFrame:
+def latest_delivery(df: DataFrame, arrival: str = "created_at", columns: list[str] | None = None) -> DataFrame:
     """One row per (transaction_hash, log_index): the latest-arriving delivery.
 
     Adds ``first_seen_at`` (earliest arrival) and ``deliveries`` (rows seen,
-    copies included).
+    copies included). ``columns`` limits the payload kept, so the scan reads
+    only those columns.
     """
-    payload = [c for c in df.columns if c not in EVENT_KEY]
+    payload = [c for c in (columns or df.columns) if c not in EVENT_KEY and c != arrival] + [arrival]
     return (
         df.groupBy(*EVENT_KEY)
         .agg(
@@ -68,18 +69,26 @@ def _money_columns(df: DataFrame, amount_cols: list[str]) -> DataFrame:
     return out
 
 
+# columns every derived table reads from a log row, besides its payload
+ORDER_COLUMNS = ["block_number", "block_timestamp", "created_at"]
+
+
 def clean_deposits(raw: DataFrame) -> DataFrame:
     """Deduplicated, valid deposits keyed by account digits; amounts as decimals."""
-    return _money_columns(latest_delivery(raw), ["assets", "assets_after_fees", "shares", "total_shares"])
+    amounts = ["assets", "assets_after_fees", "shares", "total_shares"]
+    cols = ORDER_COLUMNS + ["term_id", "curve_id", "sender", "receiver", "vault_type"] + amounts
+    return _money_columns(latest_delivery(raw, columns=cols), amounts)
 
 
 def clean_redeems(raw: DataFrame) -> DataFrame:
-    return _money_columns(latest_delivery(raw), ["assets", "fees", "shares", "total_shares"])
+    amounts = ["assets", "fees", "shares", "total_shares"]
+    cols = ORDER_COLUMNS + ["term_id", "curve_id", "sender", "receiver", "vault_type"] + amounts
+    return _money_columns(latest_delivery(raw, columns=cols), amounts)
 
 
 def clean_prices(raw: DataFrame) -> DataFrame:
-    d = latest_delivery(raw)
     amounts = ["share_price", "total_assets", "total_shares"]
+    d = latest_delivery(raw, columns=ORDER_COLUMNS + ["term_id", "curve_id", "vault_type"] + amounts)
     ok = F.lit(True)
     for c in amounts:
         ok = ok & C.amount_valid(c)
@@ -95,7 +104,7 @@ def clean_prices(raw: DataFrame) -> DataFrame:
 
 
 def clean_atoms(raw: DataFrame) -> DataFrame:
-    d = latest_delivery(raw)
+    d = latest_delivery(raw, columns=ORDER_COLUMNS + ["term_id", "creator", "atom_wallet", "atom_data"])
     data, raw_data, _ = C.decode_hex_payload("atom_data")
     return d.filter(C.account_valid("creator")).select(
         *EVENT_KEY,
@@ -110,7 +119,7 @@ def clean_atoms(raw: DataFrame) -> DataFrame:
 
 
 def clean_triples(raw: DataFrame) -> DataFrame:
-    d = latest_delivery(raw)
+    d = latest_delivery(raw, columns=ORDER_COLUMNS + ["term_id", "subject_id", "predicate_id", "object_id", "creator"])
     return d.filter(C.account_valid("creator")).select(
         *EVENT_KEY,
         "block_number",
@@ -150,6 +159,15 @@ class LedgerLogs:
             clean_prices(prices),
         )
 
+    def checkpointed(self) -> "LedgerLogs":
+        """The same logs, deduplicated once and stored in the checkpoint folder.
+
+        For jobs that derive several tables from the logs: each log's
+        deduplication shuffle then runs once instead of once per table, and
+        the lineage is cut so a lost executor does not redo it.
+        """
+        return LedgerLogs(*[df.checkpoint(eager=True) for df in (self.atoms, self.triples, self.deposits, self.redeems, self.prices)])
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LedgerLogs":
         t = Tables(spark, data_dir)
