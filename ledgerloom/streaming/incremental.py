@@ -21,17 +21,53 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import columns as C
 from ledgerloom.operators import rollups, state
 from ledgerloom.plans.ledger import LedgerModel
-from ledgerloom.sources.logs import LedgerLogs
+from ledgerloom.sources.logs import LedgerLogs, clean_atoms, clean_deposits, clean_prices, clean_redeems, clean_triples
 
 ROLES = ("term_id", "counter_term_id", "subject_id", "predicate_id", "object_id")
+EVENT_KEY = ["transaction_hash", "log_index"]
 
 
 def _semi(df: DataFrame, keys: DataFrame, on: str, key_col: str = "term_id") -> DataFrame:
     return df.join(keys.select(F.col(key_col).alias(on)).distinct(), on, "left_semi")
 
 
-def restrict_logs(logs: LedgerLogs, dirty: DataFrame) -> LedgerLogs:
+class RawLogs:
+    """Raw deliveries per log, cleaned only for the terms a refresh needs.
+
+    ``for_terms`` finds the events with a delivery of a term in the given set,
+    keeps every delivery of those events (a later delivery may carry another
+    term), deduplicates them, and keeps the events whose latest delivery is of
+    a term in the set. A refresh thus shuffles the touched terms' events
+    rather than the whole log. Triples are small and kept whole, cleaned once.
+    """
+
+    def __init__(self, atoms: DataFrame, triples: DataFrame, deposits: DataFrame, redeems: DataFrame, prices: DataFrame):
+        self.raw = {"atoms": atoms, "deposits": deposits, "redeems": redeems, "prices": prices}
+        self.triples = clean_triples(triples)
+
+    def for_terms(self, terms: DataFrame) -> LedgerLogs:
+        keys = terms.select(F.col("term_id").alias("_t")).distinct()
+
+        def pick(df: DataFrame) -> DataFrame:
+            events = df.join(keys, C.normalize_term("term_id") == F.col("_t"), "left_semi").select(*EVENT_KEY).distinct()
+            return df.join(events, EVENT_KEY, "left_semi")
+
+        def keep(df: DataFrame) -> DataFrame:
+            return _semi(df, terms, "term_id")
+
+        return LedgerLogs(
+            atoms=keep(clean_atoms(pick(self.raw["atoms"]))),
+            triples=self.triples,
+            deposits=keep(clean_deposits(pick(self.raw["deposits"]))),
+            redeems=keep(clean_redeems(pick(self.raw["redeems"]))),
+            prices=keep(clean_prices(pick(self.raw["prices"]))),
+        )
+
+
+def restrict_logs(logs: "LedgerLogs | RawLogs", dirty: DataFrame) -> LedgerLogs:
     """The logs of the dirty terms only (atoms, money and prices by term)."""
+    if isinstance(logs, RawLogs):
+        return logs.for_terms(dirty)
     return LedgerLogs(
         atoms=_semi(logs.atoms, dirty, "term_id"),
         triples=logs.triples,
