@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import telemetry as T
 
-SERIES_COLUMNS = ["ts", "signal", "instance", "event_type", "value"]
+SERIES_COLUMNS = ["ts", "signal", "instance", "event_type", "value", "max_gap_s"]
+SCRAPE_STALENESS_S = 3_600  # a scraped value stands until the next scrape, at most this long
 
 
 def _sliding(ts: str, window_s: int, step_s: int):
@@ -34,10 +35,16 @@ def _series(df: DataFrame, signal: str, value, instance=None, event_type=None) -
     )
 
 
-def recorded_series(log: DataFrame, samples: DataFrame, window_s: int = 300, step_s: int = 60) -> DataFrame:
+def recorded_series(
+    log: DataFrame, samples: DataFrame, window_s: int = 300, step_s: int = 60, staleness_s: int = SCRAPE_STALENESS_S
+) -> DataFrame:
     """All recording-rule signals, evaluated every ``step_s`` over the trailing ``window_s``.
 
-    The evaluation time ``ts`` is the end of each sliding window.
+    The evaluation time ``ts`` is the end of each sliding window for signals
+    from the process log, and the scrape time for scraped signals.
+    ``max_gap_s`` is how far apart two evaluations of a series may be and still
+    count as continuous: one step for process-log signals, the staleness
+    window for scraped ones.
     """
     win = _sliding("ts", window_s, step_s)
     per_type = log.groupBy(win.alias("w"), "event_type").agg(
@@ -88,7 +95,9 @@ def recorded_series(log: DataFrame, samples: DataFrame, window_s: int = 300, ste
         F.lit("").alias("event_type"),
         "value",
     )
-    return T.union_all([failure, rate, zero_rate, p95, cp95, spike, util, healthy, up, dead, conf, db]).select(*SERIES_COLUMNS)
+    from_log = T.union_all([failure, rate, zero_rate, p95, cp95, spike]).withColumn("max_gap_s", F.lit(step_s))
+    scraped = T.union_all([util, healthy, up, dead, conf, db]).withColumn("max_gap_s", F.lit(max(staleness_s, step_s)))
+    return from_log.unionByName(scraped).select(*SERIES_COLUMNS)
 
 
 def _holds(op, value, threshold):
@@ -105,21 +114,23 @@ def sustained_alerts(series: DataFrame, rules: DataFrame, step_s: int = 60) -> D
     """Episodes in which a rule's condition holds continuously for at least its hold time.
 
     Each series of evaluations is split into runs of consecutive true
-    evaluations no more than ``step_s`` apart (gaps and islands); a run whose
-    span reaches ``hold_s`` is an episode. Rules are a fixed table of a few
-    rows and are broadcast.
+    evaluations no more than the series' ``max_gap_s`` apart (gaps and
+    islands); a run whose span reaches ``hold_s`` is an episode. Rules are a
+    fixed table of a few rows and are broadcast.
     """
     r = F.broadcast(rules.select("rule_id", "name", "signal", "op", "threshold", "hold_s", "severity"))
     ev = series.join(r, "signal").withColumn("firing", _holds(F.col("op"), F.col("value"), F.col("threshold")))
     keys = ["rule_id", "instance", "event_type"]
-    ev = ev.groupBy(*keys, "name", "severity", "hold_s", "ts").agg(F.bool_or("firing").alias("firing"))
+    ev = ev.groupBy(*keys, "name", "severity", "hold_s", "ts").agg(
+        F.bool_or("firing").alias("firing"), F.max("max_gap_s").alias("max_gap_s")
+    )
     w = Window.partitionBy(*keys).orderBy("ts")
     prev_ts = F.lag("ts").over(w)
     prev_fire = F.lag("firing").over(w)
     new_run = (
         prev_ts.isNull()
         | (prev_fire != F.col("firing"))
-        | ((F.unix_seconds("ts") - F.unix_seconds(prev_ts)) > step_s)
+        | ((F.unix_seconds("ts") - F.unix_seconds(prev_ts)) > F.greatest(F.col("max_gap_s"), F.lit(step_s)))
     )
     runs = ev.withColumn("run", F.sum(new_run.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     episodes = (
