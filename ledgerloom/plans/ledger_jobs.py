@@ -144,38 +144,65 @@ def account_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.account_holdings_value(m.position, m.vault)
 
 
+MONEY_LOGS = (
+    ("deposited_events", "Deposited", "assets", True),
+    ("redeemed_events", "Redeemed", "assets", True),
+    ("share_price_changed_events", "SharePriceChanged", "share_price", False),
+)
+HISTORY_COLUMNS = ["block_number", "block_timestamp", "created_at", "term_id"]
+
+
+def _history_rows(d: DataFrame, event: str, amount: str, accounts: bool) -> DataFrame:
+    none = F.lit(None).cast("string")
+    return d.select(
+        F.lit(event).alias("event_type"),
+        "transaction_hash",
+        "log_index",
+        "block_number",
+        "block_timestamp",
+        F.col(amount).alias("amount"),
+        C.normalize_term("term_id").alias("term_id"),
+        (F.col("sender") if accounts else none).alias("sender"),
+        (F.col("receiver") if accounts else none).alias("receiver"),
+    )
+
+
 def money_event_log(tables: Tables) -> DataFrame:
     """Deposits, redeems and price changes as one deduplicated audit log."""
     parts = []
-    for name, event, amount, accounts in (
-        ("deposited_events", "Deposited", "assets", True),
-        ("redeemed_events", "Redeemed", "assets", True),
-        ("share_price_changed_events", "SharePriceChanged", "share_price", False),
-    ):
-        d = latest_delivery(getattr(tables, name))
-        none = F.lit(None).cast("string")
-        parts.append(
-            d.select(
-                F.lit(event).alias("event_type"),
-                "transaction_hash",
-                "log_index",
-                "block_number",
-                "block_timestamp",
-                F.col(amount).alias("amount"),
-                C.normalize_term("term_id").alias("term_id"),
-                (F.col("sender") if accounts else none).alias("sender"),
-                (F.col("receiver") if accounts else none).alias("receiver"),
-            )
-        )
+    for name, event, amount, accounts in MONEY_LOGS:
+        cols = HISTORY_COLUMNS + [amount] + (["sender", "receiver"] if accounts else [])
+        parts.append(_history_rows(latest_delivery(getattr(tables, name), columns=cols), event, amount, accounts))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def raw_spellings(term: str) -> list[str]:
+    """Delivered spellings that normalise to ``term``: itself, and without its '0x' prefix."""
+    out = [term]
+    if term.startswith("0x") and len(term) > 2:
+        out.append(term[2:])
+    return out
+
+
 def event_history_for(
     tables: Tables, term: str, account: str | None = None, first_block: int | None = None, last_block: int | None = None
 ) -> DataFrame:
-    """Money events of one term, optionally of one account and a block range."""
-    log = money_event_log(tables)
-    cond = F.col("term_id") == C.normalize_term(F.lit(term))
+    """Money events of one term, optionally of one account and a block range.
+
+    The term's delivered spellings are pushed into the Parquet scan; every
+    delivery of the events found is then read back by key (a later delivery
+    may carry a corrected payload), so only those events are deduplicated.
+    """
+    target = C.normalize_term(F.lit(term))
+    parts = []
+    for name, event, amount, accounts in MONEY_LOGS:
+        raw = getattr(tables, name)
+        keys = raw.filter(F.col("term_id").isin(*raw_spellings(term))).select("transaction_hash", "log_index").distinct()
+        events = raw.join(keys, ["transaction_hash", "log_index"], "left_semi")
+        cols = HISTORY_COLUMNS + [amount] + (["sender", "receiver"] if accounts else [])
+        parts.append(_history_rows(latest_delivery(events, columns=cols), event, amount, accounts))
+    log = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    cond = F.col("term_id") == target
     if first_block is not None:
         cond = cond & (F.col("block_number") >= first_block)
     if last_block is not None:
