@@ -54,7 +54,7 @@ def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.elements(_entries(spark, data_dir)).select(
-        "stream", "event_id", "element_index", "event_name", F.to_json("element").alias("element_json")
+        "stream", "event_id", "element_index", "event_name", F.col("element_text").alias("element_json")
     )
 
 

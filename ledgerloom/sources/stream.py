@@ -167,7 +167,7 @@ def parse_envelopes(entries: DataFrame) -> DataFrame:
     """
     body = F.coalesce(*[F.col(c) for c in BODY_FIELDS])
     v = F.try_parse_json(body)
-    parsed = entries.select("stream", "entry_id", "arrived_at", v.alias("_v"))
+    parsed = entries.select("stream", "entry_id", "arrived_at", v.alias("_v"), body.alias("_body"))
     ok = F.coalesce(_jtype(F.col("_v"), "$.event_name") == "STRING", F.lit(False))
     return parsed.select(
         "stream",
@@ -178,6 +178,8 @@ def parse_envelopes(entries: DataFrame) -> DataFrame:
         F.when(ok, F.try_variant_get("_v", "$.network", "string")).alias("network"),
         F.when(ok, F.try_variant_get("_v", "$.event_signature_hash", "string")).alias("event_signature_hash"),
         F.when(ok, F.try_variant_get("_v", "$.event_data", "variant")).alias("payload"),
+        # the payload's own text, keys in delivered order
+        F.when(ok, F.get_json_object("_body", "$.event_data")).alias("payload_text"),
     )
 
 
@@ -190,9 +192,9 @@ def envelope_parse(entries: DataFrame) -> DataFrame:
         "event_name",
         "network",
         "event_signature_hash",
-        F.to_json("payload").alias("payload_json"),
+        "payload_text",
         "ok",
-    )
+    ).withColumnRenamed("payload_text", "payload_json")
 
 
 def explode_elements(envelopes: DataFrame) -> DataFrame:
@@ -207,6 +209,7 @@ def explode_elements(envelopes: DataFrame) -> DataFrame:
     items = F.when(
         is_array, F.try_variant_get("payload", "$", "array<variant>")
     ).otherwise(F.array(F.col("payload")))
+    texts = F.when(is_array, F.from_json("payload_text", "array<string>")).otherwise(F.array(F.col("payload_text")))
     x = e.select(
         "stream",
         "entry_id",
@@ -214,7 +217,7 @@ def explode_elements(envelopes: DataFrame) -> DataFrame:
         "event_name",
         "network",
         is_array.alias("_is_array"),
-        F.posexplode(items).alias("element_index", "element"),
+        F.posexplode(F.arrays_zip(items.alias("v"), texts.alias("t"))).alias("element_index", "_el"),
     )
     event_id = F.when(
         F.col("_is_array"), F.concat_ws("-", F.col("entry_id"), F.col("element_index").cast("string"))
@@ -227,7 +230,8 @@ def explode_elements(envelopes: DataFrame) -> DataFrame:
         F.col("element_index").cast("int").alias("element_index"),
         "event_name",
         F.col("network").alias("envelope_network"),
-        "element",
+        F.col("_el.v").alias("element"),
+        F.col("_el.t").alias("element_text"),
     )
 
 
@@ -404,7 +408,7 @@ def generic_log_rows(checked: DataFrame) -> DataFrame:
     """Unknown events with usable transaction information, shaped like ``generic_events``."""
     chk = tx_checks(F.col("element"))
     ok = chk["present"] & chk["object"] & chk["hex_ok"]
-    payload = F.to_json(F.col("element"))
+    payload = F.coalesce(F.col("element_text"), F.to_json(F.col("element")))
     return checked.filter(~F.col("event_name").isin(*SPECS) & ok).select(
         *tx_columns(F.col("element")),
         F.col("arrived_at").alias("created_at"),
