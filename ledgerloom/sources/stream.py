@@ -256,7 +256,7 @@ def tx_checks(el: Column) -> dict[str, Column]:
     hex_ok = F.coalesce(C.hex_to_long(log_text).isNotNull(), F.lit(False)) & (
         ~ts_present | F.coalesce(C.hex_to_long(ts_text).isNotNull(), F.lit(False))
     )
-    return {"present": required, "object": tx_object, "hex_ok": hex_ok}
+    return {"present": required, "info_present": tx_present, "object": tx_object, "hex_ok": hex_ok}
 
 
 def tx_columns(el: Column) -> list[Column]:
@@ -278,7 +278,7 @@ def tx_columns(el: Column) -> list[Column]:
 def tx_info_flatten(els: DataFrame) -> DataFrame:
     """Transaction information of every element, null when not valid."""
     chk = tx_checks(F.col("element"))
-    valid = chk["present"] & chk["object"] & chk["hex_ok"]
+    valid = chk["info_present"] & chk["object"] & chk["hex_ok"]
     return els.select(
         "event_id",
         *[F.when(valid, col).alias(name) for col, name in zip(tx_columns(F.col("element")), TX_COLUMNS)],
