@@ -155,3 +155,50 @@ def predicate_objects(tr: dict, tv: dict) -> dict:
         a["total_position_count"] += tt[t][0] if t in tt else 0
         a["total_market_cap"] += tt[t][1] if t in tt else 0
     return out
+
+
+def atoms(raw: pd.DataFrame) -> set:
+    return {term(r.term_id) for _, r in latest(raw).iterrows() if acc(r.creator) is not None}
+
+
+def term_registry(atom_ids: set, tr: dict, vs: dict) -> dict:
+    out = {}
+    for (t, _), v in vs.items():
+        a = out.setdefault(t, dict(type="Unknown", total_assets=0, total_market_cap=0))
+        a["total_assets"] += v["total_assets"]
+        a["total_market_cap"] += v["market_cap"]
+    for t, r in tr.items():
+        for side in (t, r["counter"]):
+            if side is not None:
+                out.setdefault(side, dict(type="Unknown", total_assets=0, total_market_cap=0))["type"] = "Triple"
+    for t in atom_ids:
+        out.setdefault(t, dict(type="Unknown", total_assets=0, total_market_cap=0))["type"] = "Atom"
+    for t, a in out.items():
+        a["atom_id"] = t if a["type"] == "Atom" else None
+        a["triple_id"] = t if a["type"] == "Triple" else None
+    return out
+
+
+def holdings(pos: dict, vs: dict) -> dict:
+    out = {}
+    for (a, t, c), p in pos.items():
+        if p["shares"] <= 0:
+            continue
+        price = vs.get((t, c), {}).get("current_share_price", 0)
+        h = out.setdefault(a, dict(active_positions=0, value=0))
+        h["active_positions"] += 1
+        h["value"] += (p["shares"] * price + W // 2) // W
+    return out
+
+
+def both_sides(tr: dict, vs: dict) -> dict:
+    out = {}
+    for t, r in tr.items():
+        if r["counter"] is None:
+            continue
+        for (vt, c), v in vs.items():
+            if vt != t or (r["counter"], c) not in vs:
+                continue
+            w = vs[(r["counter"], c)]
+            out[(t, r["counter"], c)] = {m: v[m] + w[m] for m in ("total_shares", "total_assets", "position_count", "market_cap")}
+    return out

@@ -45,3 +45,19 @@ def test_triple_vault_and_pairs(model, raw):
     assert_same_rows(got, as_rows(tv, cols[:3], cols))
     cols, got = spark_rows(model.predicate_object)
     assert_same_rows(got, as_rows(predicate_objects(tr, tv), cols[:2], cols))
+
+
+def test_term_registry_holdings_and_both_sides(spark, sf_dir, model, raw):
+    from brute import atoms, both_sides, holdings, term_registry
+    from ledgerloom.operators import rollups, serving
+
+    tr = triples(raw["triple_created_events"])
+    vs = vaults(raw["deposited_events"], raw["redeemed_events"], raw["share_price_changed_events"])
+    atom_ids = atoms(pd.read_parquet(os.path.join(sf_dir, "atom_created_events.parquet")))
+    cols, got = spark_rows(model.term)
+    assert_same_rows(got, as_rows(term_registry(atom_ids, tr, vs), cols[:1], cols))
+    cols, got = spark_rows(serving.account_holdings_value(model.position, model.vault))
+    pos = positions(raw["deposited_events"], raw["redeemed_events"])
+    assert_same_rows(got, as_rows(holdings(pos, vs), cols[:1], cols))
+    cols, got = spark_rows(rollups.triple_vault_both_sides(model.triple, model.vault))
+    assert_same_rows(got, as_rows(both_sides(tr, vs), cols[:3], cols))
