@@ -75,8 +75,8 @@ def positions(dep: pd.DataFrame, red: pd.DataFrame, redeem_account: str = "recei
     return out
 
 
-def vaults(dep: pd.DataFrame, red: pd.DataFrame, prices: pd.DataFrame) -> dict:
-    pos = positions(dep, red)
+def vaults(dep: pd.DataFrame, red: pd.DataFrame, prices: pd.DataFrame, redeem_account: str = "receiver", stubs: bool = True) -> dict:
+    pos = positions(dep, red, redeem_account)
     counts = defaultdict(int)
     seen = set()
     for (a, t, c), p in pos.items():
@@ -101,7 +101,7 @@ def vaults(dep: pd.DataFrame, red: pd.DataFrame, prices: pd.DataFrame) -> dict:
         if amounts_ok(r, ["assets", "assets_after_fees", "shares", "total_shares"]):
             dv[(term(r.term_id), r.curve_id)].append(r)
     for k, rows in dv.items():
-        if k in out:
+        if k in out or not stubs:
             continue
         f = min(rows, key=lambda r: (r.block_number, r.log_index))
         out[k] = dict(total_shares=0, current_share_price=0, total_assets=0, market_cap=0, position_count=counts.get(k, 0),
@@ -202,3 +202,23 @@ def both_sides(tr: dict, vs: dict) -> dict:
             w = vs[(r["counter"], c)]
             out[(t, r["counter"], c)] = {m: v[m] + w[m] for m in ("total_shares", "total_assets", "position_count", "market_cap")}
     return out
+
+
+def diff(live: dict, snap: dict, compared: list[tuple[str, str]]) -> dict:
+    out = {}
+    for k in set(live) | set(snap):
+        a, b = live.get(k), snap.get(k)
+        if a is None:
+            kind = "MISSING_IN_PUBLIC"
+        elif b is None:
+            kind = "MISSING_IN_SNAPSHOT"
+        elif any(a[c] != b[c] for c, _ in compared):
+            kind = "VALUE_MISMATCH"
+        else:
+            continue
+        row = {"diff_type": kind}
+        for c, stem in compared:
+            row[f"public_{stem}"] = a[c] if a else None
+            row[f"snapshot_{stem}"] = b[c] if b else None
+        out[k] = row
+    return out

@@ -61,3 +61,21 @@ def test_term_registry_holdings_and_both_sides(spark, sf_dir, model, raw):
     assert_same_rows(got, as_rows(holdings(pos, vs), cols[:1], cols))
     cols, got = spark_rows(rollups.triple_vault_both_sides(model.triple, model.vault))
     assert_same_rows(got, as_rows(both_sides(tr, vs), cols[:3], cols))
+
+
+def test_position_and_vault_diffs(spark, sf_dir, raw):
+    from brute import diff
+    from ledgerloom.operators import reconcile
+    from ledgerloom.sources.logs import LedgerLogs
+
+    logs = LedgerLogs.read(spark, sf_dir)
+    live, snap = reconcile.live_model(logs), reconcile.snapshot_model(logs)
+    d, r, p = raw["deposited_events"], raw["redeemed_events"], raw["share_price_changed_events"]
+    want = diff(positions(d, r), positions(d, r, "sender"), [
+        ("shares", "shares"), ("total_deposit_assets_after_total_fees", "deposits"), ("total_redeem_assets_for_receiver", "redeems")])
+    cols, got = spark_rows(reconcile.diff_position(live, snap))
+    assert_same_rows(got, as_rows(want, cols[:3], cols))
+    m = [(c, c) for c in ("total_shares", "total_assets", "market_cap", "position_count")]
+    want = diff(vaults(d, r, p), vaults(d, r, p, "sender", stubs=False), m)
+    cols, got = spark_rows(reconcile.diff_vault(live, snap))
+    assert_same_rows(got, as_rows(want, cols[:2], cols))
