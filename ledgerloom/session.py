@@ -51,10 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
+    """A fresh folder for one job run under the shared checkpoint folder.
+
+    Without a checkpoint folder the session's table warehouse, the other
+    location a cluster shares for written tables, is used instead.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder for their output"
-        )
+        raise RuntimeError("set spark.checkpoint.dir: jobs that write tables need a shared folder for their output")
     return f"{root.rstrip('/')}/ledgerloom/{name}-{uuid.uuid4().hex[:12]}"

@@ -164,8 +164,11 @@ class LedgerLogs:
 
         For jobs that derive several tables from the logs: each log's
         deduplication shuffle then runs once instead of once per table, and
-        the lineage is cut so a lost executor does not redo it.
+        the lineage is cut so a lost executor does not redo it. Without a
+        checkpoint folder the logs are returned as they are.
         """
+        if not self.deposits.sparkSession.sparkContext.getCheckpointDir():
+            return self
         return LedgerLogs(*[df.checkpoint(eager=True) for df in (self.atoms, self.triples, self.deposits, self.redeems, self.prices)])
 
     @classmethod
