@@ -177,17 +177,18 @@ def vault_market_cap(price_state: DataFrame) -> DataFrame:
     return price_state.select(*VAULT_KEY, C.mul_div_wei("total_shares", "current_share_price").alias("market_cap"))
 
 
-def vault_unpriced(deposits: DataFrame, prices: DataFrame) -> DataFrame:
+def vault_unpriced(deposits: DataFrame, prices: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Deposit-created vaults with no price event: zero-valued stubs.
 
     Typed and timed by their earliest deposit. A redeem never creates a vault.
-    The anti join reads only the price log's vault keys.
+    The anti join reads only vault keys; pass ``priced`` (the price state) to
+    take them from it instead of deduplicating the price log again.
     """
     first = deposits.groupBy(*VAULT_KEY).agg(
         F.min_by(F.struct("vault_type", "block_number", "block_timestamp"), C.ord_struct()).alias("f")
     )
-    priced = prices.select(*VAULT_KEY)
-    return first.join(priced, VAULT_KEY, "left_anti").select(
+    keys = (priced if priced is not None else prices).select(*VAULT_KEY)
+    return first.join(keys, VAULT_KEY, "left_anti").select(
         *VAULT_KEY,
         C.vault_type_label("f.vault_type").alias("vault_type"),
         F.col("f.block_number").alias("first_deposit_block"),
@@ -221,7 +222,7 @@ def vault(
         "updated_at",
     )
     if include_unpriced:
-        stubs = vault_unpriced(deposits, prices).select(
+        stubs = vault_unpriced(deposits, prices, priced).select(
             *VAULT_KEY,
             C.zero_amount().alias("total_shares"),
             C.zero_amount().alias("current_share_price"),
