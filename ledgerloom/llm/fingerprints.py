@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.stored import documents, stored
+from ledgerloom.llm.stored import NO_ID, documents, stored
 
 #: A paragraph: a line with its line break. A leaf: a clause with the marks and spaces after it.
 PARAGRAPH = r"[^\n]*+\n|[^\n]++"
@@ -20,8 +20,6 @@ CLAUSE = r"[^.,;:!?|\n]++[.,;:!?|\s]*+|[.,;:!?|\s]++"
 SECTION = 8
 #: Document ids in a window task when neighbours are looked up.
 BLOCK = 4096
-#: Stands for a null id, which joins would drop; it sorts after all others.
-NO_ID = -(2**63)
 
 
 def hash_hex(hashes: Column) -> Column:

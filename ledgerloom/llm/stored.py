@@ -8,6 +8,10 @@ from ledgerloom.session import work_dir
 from ledgerloom.sources.tables import read_table
 
 
+#: Stands for a null id where joins and groups would drop or mix nulls.
+NO_ID = -(2**63)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, written once to a new shared folder and read back.
 
