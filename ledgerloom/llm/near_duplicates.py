@@ -117,7 +117,8 @@ def classified(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     roots = components(links(docs, rows, similarity))
     named = rows.select("doc_id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     named = stored(named.select("doc_id", "key", F.coalesce("root", "key").alias("root")), "classes")
-    classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    # stored, so that the join can split a class with very many documents
+    classes = stored(named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")), "class-sizes")
     return named.join(classes, "root").select("doc_id", "key", "root", "class_id", "class_size")
 
 
