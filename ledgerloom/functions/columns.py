@@ -23,9 +23,10 @@ from ledgerloom.functions import keccak
 cloudpickle.register_pickle_by_value(keccak)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-AMOUNT_PATTERN = r"^[0-9]{1,38}$"
-ACCOUNT_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}$"
-HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+$"
+# \z and not $, which would let a final line break pass
+AMOUNT_PATTERN = r"^[0-9]{1,38}\z"
+ACCOUNT_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}\z"
+HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+\z"
 AMOUNT_TYPE = "decimal(38,0)"
 _EVEN_HEX = re.compile(r"(?:[0-9a-fA-F]{2})*")
 WEI = 10**18  # one whole token or share in 1e-18 units
@@ -90,15 +91,15 @@ def vault_type_label(c: str | Column) -> Column:
 
 
 def hex_to_long(c: str | Column) -> Column:
-    """Hex text to long, with or without '0x'; null unless it is all hex digits.
+    """Hex text to long, with or without '0x' and leading zeros; null unless it is all hex digits and fits.
 
     '33' is 51, as the writer parses log indexes. ``conv`` alone would accept
     trailing junk, hence the guard.
     """
     c = col_of(c)
-    digits = F.regexp_replace(c, r"^0[xX]", "")
-    ok = c.rlike(HEX_PATTERN) & (F.length(digits) <= 15)
-    return F.when(ok, F.conv(digits, 16, 10).cast("bigint"))
+    digits = F.regexp_replace(c, r"^(0[xX])?0*", "")
+    fits = (F.length(digits) < 16) | ((F.length(digits) == 16) & (digits < "8"))
+    return F.when(c.rlike(HEX_PATTERN) & fits, F.when(digits == "", 0).otherwise(F.conv(digits, 16, 10).cast("bigint")))
 
 
 def long_to_hex(c: str | Column) -> Column:
@@ -135,7 +136,7 @@ def ord_struct(block: str | Column = "block_number", log_index: str | Column = "
 def valid_utf8_hex(c: str | Column) -> Column:
     """True for unprefixed, even-length, all-hex text (empty included)."""
     c = col_of(c)
-    return F.coalesce(c.rlike(r"^([0-9a-fA-F]{2})*$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^([0-9a-fA-F]{2})*\z"), F.lit(False))
 
 
 def decode_hex_payload(c: str | Column) -> tuple[Column, Column, Column]:

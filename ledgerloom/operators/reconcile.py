@@ -167,14 +167,15 @@ def reconcile_summary(live: LedgerModel, snapshot: LedgerModel, logs: LedgerLogs
         pub = _profile(live.table(table), table, measures, "p")
         snap = _profile(snap_tables[table], table, measures, "s")
         j = pub.join(snap, "table_name")
-        parts = [
+        parts = [F.when(F.col("p_count") != F.col("s_count"), F.format_string("row count: %d vs %d", "p_count", "s_count"))]
+        parts += [
             F.when(
                 ~F.col(f"p_{m}").eqNullSafe(F.col(f"s_{m}")),
                 F.format_string(f"{m}: %s vs %s", F.coalesce(F.col(f"p_{m}"), F.lit("null")), F.coalesce(F.col(f"s_{m}"), F.lit("null"))),
             )
             for m in measures
         ]
-        text = F.concat_ws("; ", *parts) if parts else F.lit("")
+        text = F.concat_ws("; ", *parts)
         rows.append(
             j.select(
                 "table_name",

@@ -178,10 +178,9 @@ def money_event_log(tables: Tables) -> DataFrame:
 
 def raw_spellings(term: str) -> list[str]:
     """Delivered spellings that normalise to ``term``: itself, and without its '0x' prefix."""
-    out = [term]
-    if term.startswith("0x") and len(term) > 2:
-        out.append(term[2:])
-    return out
+    if not term.startswith(("0x", "0X")):
+        return ["0x" + term, term]
+    return [term, term[2:]] if term.startswith("0x") and len(term) > 2 else [term]
 
 
 def event_history_for(

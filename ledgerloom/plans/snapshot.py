@@ -34,5 +34,5 @@ def rebuild(spark: SparkSession, logs: LedgerLogs, out_root: str, tables: tuple[
             count = stored.count()
             report.append((name, count, "success", None, time.monotonic() - started))
         except Exception as exc:  # report the failed table and go on with the next one
-            report.append((name, None, "error", str(exc)[:500], time.monotonic() - started))
+            report.append((name, None, "error", str(exc), time.monotonic() - started))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -10,13 +10,24 @@ caller's retention policy.
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _manifest(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/_manifest"
+MANIFEST = "version string, published bigint"
+
+
+def _manifests(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/manifest"
+
+
+def path_missing(error: AnalysisException) -> bool:
+    """True if reading failed only because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -30,10 +41,9 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 
 def publish(spark: SparkSession, root: str, name: str, version_path: str) -> None:
-    """Point the table's manifest at a fully written version."""
-    spark.createDataFrame([(version_path,)], "version string").coalesce(1).write.mode("overwrite").json(
-        _manifest(root, name)
-    )
+    """Make a fully written version the table's current one."""
+    row = spark.createDataFrame([(version_path, time.time_ns())], MANIFEST)
+    row.coalesce(1).write.mode("append").json(_manifests(root, name))
 
 
 def write_table(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -44,10 +54,12 @@ def write_table(spark: SparkSession, df: DataFrame, root: str, name: str, partit
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     try:
-        rows = spark.read.schema("version string").json(_manifest(root, name)).collect()
-    except Exception:  # no manifest yet: the table was never published
-        return None
-    return rows[0]["version"] if rows else None
+        latest = spark.read.schema(MANIFEST).json(_manifests(root, name)).orderBy(F.desc("published")).first()
+    except AnalysisException as error:
+        if path_missing(error):
+            return None
+        raise
+    return latest["version"] if latest else None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:

@@ -86,3 +86,15 @@ def test_atom_payload_decoding(spark):
         ("hello", None, True), (None, b"\xff\x00", True), ("", None, True),
         (None, None, False), (None, None, False), (None, None, False),
     ]
+
+
+def test_hex_numbers_may_be_padded(spark):
+    texts = ["0x0000000000000021", "0" * 62 + "21", "0x7fffffffffffffff", "0x8000000000000000", "0x0", "33", "0x", "2g", "21\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.n for r in df.select(C.hex_to_long("t").alias("n")).collect()] == [33, 33, 2**63 - 1, None, 0, 51, None, None, None, None]
+
+
+def test_a_final_line_break_is_not_part_of_any_value(spark):
+    df = spark.createDataFrame([("1000\n", "0x" + "ab" * 20 + "\n", "abab\n")], "amount string, account string, payload string")
+    row = df.select(C.amount("amount").alias("a"), C.account_valid("account").alias("b"), C.valid_utf8_hex("payload").alias("c")).first()
+    assert (row.a, row.b, row.c) == (None, False, False)

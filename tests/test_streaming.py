@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from frames import assert_same_rows, spark_rows
 from ledgerloom.plans import storage
-from ledgerloom.plans.ledger import LedgerModel
+from ledgerloom.plans.ledger import DERIVED_TABLES, LedgerModel
 from ledgerloom.sources.logs import LedgerLogs
 from ledgerloom.sources.tables import LOG_TABLES
 from ledgerloom.streaming import ledger_stream as L
@@ -45,7 +45,7 @@ def batch_truth(spark, d):
 def test_stream_state_equals_rebuild(spark, small_dir):
     d = make_split_dir(small_dir)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    tables = ("position", "vault", "predicate_object")
+    tables = DERIVED_TABLES
     L.maintain(spark, d, root, tables=tables)
     truth = batch_truth(spark, d)
     for t in tables:
@@ -67,3 +67,27 @@ def test_stream_ingest_is_idempotent(spark, small_dir):
     assert keys.select("target", "transaction_hash", "log_index").distinct().count() == n
     L.ingest(spark, d, root)
     assert L.merged_log_keys(store).count() == n
+
+
+def test_repeating_an_older_delivery_undoes_the_correction(spark):
+    columns = "transaction_hash string, log_index long, assets string, created_at timestamp"
+    at = [f"2024-01-0{d} 00:00:00" for d in range(1, 6)]
+
+    def rows(*values):
+        return spark.createDataFrame([(h, 1, a, None) for h, a, _ in values], columns).drop("created_at").join(
+            spark.createDataFrame([(h, a, c) for h, a, c in values], "transaction_hash string, assets string, c string"), ["transaction_hash", "assets"]
+        ).selectExpr("transaction_hash", "log_index", "assets", "cast(c as timestamp) created_at").distinct()
+
+    earlier = rows(("x", "1", at[0]), ("x", "2", at[1]), ("y", "5", at[0]))
+    batch = rows(("x", "1", at[2]), ("y", "5", at[2]))
+    assert [r.transaction_hash for r in L._new_rows(earlier, batch).collect()] == ["x"]
+
+
+def test_a_table_keeps_its_version_when_publishing_the_next_one_fails(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert storage.read_table(spark, root, "t") is None
+    storage.write_table(spark, spark.range(2), root, "t")
+    storage.write_version(spark.range(5), root, "t")  # written, never published
+    assert storage.read_table(spark, root, "t").count() == 2
+    storage.write_table(spark, spark.range(3), root, "t")
+    assert storage.read_table(spark, root, "t").count() == 3
