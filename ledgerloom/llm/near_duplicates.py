@@ -27,7 +27,9 @@ SIMILARITY = 0.8
 #: Signature coordinates (a power of two) and how many make a band: at similarity 0.8, one pair in 5,000 shares no band.
 COORDINATES = 64
 ROWS = 4
-PAIRS_AT_ONCE = 500
+#: Characters of text and pairs of texts whose shingles a worker holds at once.
+CHARS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 200
 
 
 def signatures(texts: list[str]) -> np.ndarray:
@@ -74,7 +76,7 @@ def signed(docs: DataFrame) -> DataFrame:
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [b for texts in groups_by_size(frame.pop("text")) for b in bands(texts)]
+            found = [b for texts in groups_by_size(frame.pop("text"), CHARS_AT_ONCE) for b in bands(texts)]
             yield frame.assign(bands=found)
 
     text = F.coalesce("text", F.lit(""))
