@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import columns as C
 
 
-
 def term_rollup(vaults: DataFrame) -> DataFrame:
     """Snapshot-style term totals: one row per (term, vault type) over its curves."""
     return (
@@ -180,3 +179,41 @@ def predicate_object(triples: DataFrame, triple_terms: DataFrame) -> DataFrame:
 def subject_predicate(triples: DataFrame, triple_terms: DataFrame) -> DataFrame:
     """Claims per (subject, predicate): triple count, holders, market cap; unstaked included."""
     return _pair_rollup(triples, triple_terms, "subject_id", "predicate_id")
+
+
+def claim_support(triples: DataFrame, vaults: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per triple, the money and the accounts for and against it, unstaked triples included.
+
+    ``holders`` has one row per account_key, term_id and curve_id with a positive
+    balance. Accounts are reduced to one row per triple before they are counted, so
+    an account counts once per side on any number of curves.
+    """
+    sides = _triple_sides(triples).select("term_id", "side_term", "side_type")
+    v = vaults.select(F.col("term_id").alias("side_term"), F.col("vault_type").alias("side_type"), "curve_id", "market_cap")
+    staked = sides.join(v, ["side_term", "side_type"]).withColumn("pro", F.col("side_type") == "Triple")
+    money = staked.groupBy("term_id").agg(
+        F.sum(F.when(F.col("pro"), F.col("market_cap"))).alias("for_market_cap"),
+        F.sum(F.when(~F.col("pro"), F.col("market_cap"))).alias("against_market_cap"),
+    )
+    accounts = (
+        staked.select("term_id", "side_term", "curve_id", "pro")
+        .join(holders.select(F.col("term_id").alias("side_term"), "curve_id", "account_key"), ["side_term", "curve_id"])
+        .groupBy("term_id", "account_key")
+        .agg(F.bool_or("pro").alias("pro"), F.bool_or(~F.col("pro")).alias("con"))
+        .groupBy("term_id")
+        .agg(
+            F.count_if("pro").alias("for_accounts"),
+            F.count_if("con").alias("against_accounts"),
+            F.count_if(F.col("pro") & F.col("con")).alias("both_accounts"),
+        )
+    )
+    rows = triples.select("term_id", "counter_term_id").join(money, "term_id", "left").join(accounts, "term_id", "left")
+    caps, counts = ["for_market_cap", "against_market_cap"], ["for_accounts", "against_accounts", "both_accounts"]
+    filled = rows.select(
+        "term_id",
+        "counter_term_id",
+        *[F.coalesce(c, C.zero_amount()).alias(c) for c in caps],
+        *[F.coalesce(c, C.zero_long()).alias(c) for c in counts],
+    )
+    pro, con = (F.col(c).cast("double") for c in caps)
+    return filled.withColumn("support", F.try_divide(pro, pro + con))

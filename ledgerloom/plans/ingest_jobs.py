@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import columns as C
+from ledgerloom.operators import corrections
 from ledgerloom.plans import storage
 from ledgerloom.session import work_dir
 from ledgerloom.sources import documents as D
@@ -297,6 +298,24 @@ def event_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored deposits and redeems whose content the stream's deliveries change, before and after.
+
+    Both merged logs are written first, one row per event; the report reads them.
+    """
+    t = Tables(spark, data_dir)
+    entries = t.stream_entries.unionByName(t.stream_corrections)
+    checked = S.with_reason(S.elements(entries))
+    root = work_dir(spark, "merged_logs")
+    reports = []
+    for name, fee_column in (("deposited_events", "assets_after_fees"), ("redeemed_events", "fees")):
+        event = LOG_EVENT_NAMES[name]
+        batch = S.typed_log_rows(checked, event, keep=("entry_id",))
+        storage.write_table(spark, corrections.merged(getattr(t, name), batch), root, name)
+        reports.append(corrections.changes(storage.read_table(spark, root, name), event, fee_column))
+    return reports[0].unionByName(reports[1])
+
+
 def generic_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     g = latest_delivery(Tables(spark, data_dir).generic_events)
     return g.select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import columns as C
-from ledgerloom.operators import reconcile, rollups, serving, state
+from ledgerloom.operators import history, reconcile, rollups, serving, state
 from ledgerloom.plans import snapshot, storage
 from ledgerloom.plans.ledger import LedgerModel
 from ledgerloom.session import work_dir
@@ -75,6 +75,18 @@ def vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, LedgerModel.read(spark, data_dir).vault, "vault")
 
 
+def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits and redeems whose reported balance doesn't follow from the one before: a sign of missing or altered events."""
+    logs = LedgerLogs.read(spark, data_dir)
+    return history.balance_breaks(logs.deposits, logs.redeems)
+
+
+def vault_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, value, flows and holders of every vault day by day."""
+    logs = LedgerLogs.read(spark, data_dir)
+    return history.vault_history(logs.prices, logs.deposits, logs.redeems)
+
+
 # --- rollups ---------------------------------------------------------------
 
 
@@ -282,6 +294,13 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.ledger_audit(reconcile.live_model(logs), [getattr(t, n) for n in TYPED_LOGS])
 
 
+def claim_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much is staked for and against every claim, and by how many accounts."""
+    model = LedgerModel.read(spark, data_dir)
+    holders = state.position_aggregate(state.money_events(model.logs.deposits, model.logs.redeems)).where("w.total_shares > 0")
+    return rollups.claim_support(model.triple, model.vault, holders)
+
+
 def ledger_snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all nine tables as new published versions; one status row per table."""
     logs = LedgerLogs.read(spark, data_dir).checkpointed()

@@ -389,8 +389,8 @@ def destination(event_name: Column) -> Column:
     return expr.otherwise(F.lit(GENERIC))
 
 
-def typed_log_rows(checked: DataFrame, event_name: str) -> DataFrame:
-    """Good elements of one typed event, shaped like its stored log table."""
+def typed_log_rows(checked: DataFrame, event_name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Good elements of one typed event, shaped like its stored log table, plus the columns named in ``keep``."""
     spec = SPECS[event_name]
     el = F.col("element")
     payload = []
@@ -400,7 +400,7 @@ def typed_log_rows(checked: DataFrame, event_name: str) -> DataFrame:
         else:
             payload.append(F.try_variant_get(el, _path(f_), "string").alias(col))
     return checked.filter((F.col("event_name") == event_name) & F.col("reason").isNull()).select(
-        *tx_columns(el), F.col("arrived_at").alias("created_at"), *payload
+        *tx_columns(el), F.col("arrived_at").alias("created_at"), *payload, *keep
     )
 
 
