@@ -144,6 +144,9 @@ TX_COLUMNS = [
     "transaction_index",
     "block_timestamp",
 ]
+# transaction fields that every event needs, by JSON type; block_timestamp is optional text
+TX_STRINGS = ("transaction_hash", "log_index", "address", "block_hash", "network")
+TX_INTS = ("block_number", "transaction_index")
 
 
 def _jtype(v: Column, path: str) -> Column:
@@ -306,38 +309,50 @@ def _all_fields() -> list[str]:
     return seen
 
 
-def _typed_as(field_name: str, types: str) -> Column:
-    """The element's type signature shows ``field_name`` with one of ``types``."""
-    tail = "" if types.endswith("<") else "[,>]"
-    return F.coalesce(F.col("_sig").rlike(rf"[<,] ?{field_name}: ({types}){tail}"), F.lit(False))
+def _typed_fields(v: Column, path: str) -> Column:
+    """'<name>:<JSON type>' for each field directly in the object at ``path``; nested fields don't count."""
+
+    def named(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        return F.concat_ws(":", entry["key"], F.when(kind.isin(*INTEGER_TYPES), "INTEGER").otherwise(kind))
+
+    fields = F.map_entries(F.try_variant_get(v, path, "map<string,variant>"))
+    return F.coalesce(F.transform(fields, named), F.array().cast("array<string>"))
+
+
+def _lacks(typed: str, strings: tuple[str, ...], ints: tuple[str, ...]) -> Column:
+    """Some of the fields doesn't have its type."""
+    needed = F.array(*[F.lit(f"{f_}:STRING") for f_ in strings], *[F.lit(f"{f_}:INTEGER") for f_ in ints])
+    return F.size(F.array_except(needed, F.col(typed))) > 0
 
 
 def _reason(spec: EventSpec) -> Column:
     """First failing check of one typed event.
 
-    Reads per-element columns computed once: ``_sig``, the element's JSON type
-    signature (``schema_of_variant``), and ``_s_<field>``, each field as text
-    read from the parsed variant.
+    Reads per-element columns computed once: ``_types`` and ``_tx_types``, the JSON
+    types of the element's and its transaction information's own fields, and
+    ``_s_<field>`` and ``_tx_<field>``, each field as text.
     """
 
     def text(f_: str) -> Column:
         return F.col(f"_s_{f_}")
 
-    tx_present = F.col("_tx_present")
-    missing = ~tx_present
+    missing = F.lit(False)
+    for f_ in TX_STRINGS + TX_INTS:
+        missing = missing | F.col(f"_tx_{f_}").isNull()
     for f_ in spec.strings + spec.ints:
         missing = missing | text(f_).isNull()
-    bad_type = ~_typed_as("transaction_information", "OBJECT<")
-    for f_ in spec.strings:
-        bad_type = bad_type | ~_typed_as(f_, "STRING")
-    for f_ in spec.ints:
-        bad_type = bad_type | ~_typed_as(f_, "|".join(INTEGER_TYPES))
+    bad_type = (
+        _lacks("_types", spec.strings, spec.ints)
+        | _lacks("_tx_types", TX_STRINGS, TX_INTS)
+        | (F.col("_tx_block_timestamp").isNotNull() & _lacks("_tx_types", ("block_timestamp",), ()))
+    )
     log_ok = F.coalesce(C.hex_to_long(F.col("_tx_log_index")).isNotNull(), F.lit(False))
     ts = F.col("_tx_block_timestamp")
     ts_ok = ts.isNull() | F.coalesce(C.hex_to_long(ts).isNotNull(), F.lit(False))
     bad_hex = ~(log_ok & ts_ok)
     for f_ in spec.hex_ids:
-        bad_hex = bad_hex | ~F.coalesce(text(f_).rlike(r"^(0[xX])?[0-9a-fA-F]*$"), F.lit(False))
+        bad_hex = bad_hex | ~F.coalesce(text(f_).rlike(r"^(0[xX])?[0-9a-fA-F]*\z"), F.lit(False))
     bad_account = F.lit(False)
     for f_ in spec.accounts:
         bad_account = bad_account | ~C.account_valid(text(f_))
@@ -356,29 +371,25 @@ def _reason(spec: EventSpec) -> Column:
 def with_reason(els: DataFrame) -> DataFrame:
     """Adds ``reason``: why a typed element is rejected, null when it is good or generic.
 
-    Each element's type signature is computed once, and its fields are read
+    The types of each element's fields are found once, and its fields are read
     as text by one ``json_tuple`` pass. The generator also keeps the optimizer
     from pushing the checks below it, which would repeat the field extraction
     inside every check.
     """
     el = F.col("element")
     fields = _all_fields()
-    tx_fields = ("transaction_hash", "log_index", "block_number", "block_timestamp")
-    staged = els.select("*", F.schema_of_variant(el).alias("_sig"), F.to_json(el).alias("_sx_json"))
+    types = [_typed_fields(el, "$").alias("_types"), _typed_fields(el, "$.transaction_information").alias("_tx_types")]
+    staged = els.select("*", *types, F.to_json(el).alias("_sx_json"))
     staged = staged.select(
         "*",
         F.json_tuple("_sx_json", *fields, "transaction_information").alias(*[f"_s_{f_}" for f_ in fields], "_sx_tx"),
     )
-    staged = staged.select("*", F.json_tuple("_sx_tx", *tx_fields).alias(*[f"_tx_{f_}" for f_ in tx_fields]))
-    present = F.lit(True)
-    for f_ in ("transaction_hash", "log_index", "block_number"):
-        present = present & F.col(f"_tx_{f_}").isNotNull()
-    staged = staged.withColumn("_tx_present", present)
+    staged = staged.select("*", F.json_tuple("_sx_tx", *TX_COLUMNS).alias(*[f"_tx_{f_}" for f_ in TX_COLUMNS]))
     reason = None
     for name, spec in SPECS.items():
         cond = F.col("event_name") == name
         reason = F.when(cond, _reason(spec)) if reason is None else reason.when(cond, _reason(spec))
-    helper = [c for c in staged.columns if c.startswith(("_sig", "_s_", "_sx_", "_tx_"))]
+    helper = [c for c in staged.columns if c.startswith(("_types", "_s_", "_sx_", "_tx_"))]
     return staged.withColumn("reason", reason).drop(*helper)
 
 

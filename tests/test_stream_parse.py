@@ -81,3 +81,26 @@ def test_routing_is_case_sensitive(spark):
     els = S.elements(df)
     dest = sorted(r.d for r in els.select(S.destination(els.event_name).alias("d")).collect())
     assert dest == ["deposit", "generic", "price"]
+
+
+def test_transaction_fields_are_all_checked(spark):
+    def changed(**over):
+        return {**tx(), **over}
+
+    def without(name):
+        return {k: v for k, v in tx().items() if k != name}
+
+    cases = [
+        (dep(transaction_information=changed(log_index=33)), "bad_type"),
+        (dep(transaction_information=changed(block_number="x1")), "bad_type"),
+        (dep(transaction_information=changed(block_timestamp=1700000000)), "bad_type"),
+        (dep(transaction_information="0xtx"), "missing_field"),
+        (dep(transaction_information=without("block_hash")), "missing_field"),
+        (dep(transaction_information=changed(network=None)), "missing_field"),
+        (dep(transaction_information=without("block_timestamp")), None),
+        (dep(assets=10, extra={"assets": "10", "a": 1}), "bad_type"),  # only the event's own field counts
+        (dep(termId="abcd\n"), "bad_hex"),
+    ]
+    checked = S.with_reason(S.elements(entries(spark, [env("Deposited", body) for body, _ in cases])))
+    got = {int(r.entry_id.split("-")[0]): r.reason for r in checked.select("entry_id", "reason").collect()}
+    assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
