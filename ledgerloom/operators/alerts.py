@@ -66,11 +66,12 @@ def recorded_series(
         (F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")).alias("ts"),
         F.sum("events").over(w.rowsBetween(-(window_s // 60) + 1, 0)).alias("n"),
         F.avg("events").over(w.rowsBetween(-60, -1)).alias("hour_mean"),
+        F.count(F.lit(1)).over(w.rowsBetween(-60, -1)).alias("minutes_before"),
         F.col("events"),
     )
     zero_rate = _series(idle.filter(F.col("n") == 0), "event_rate", F.lit(0.0))
     spike = _series(
-        idle.filter(F.col("hour_mean") > 0), "rate_to_hour_mean", F.col("events") / F.col("hour_mean")
+        idle.filter((F.col("minutes_before") == 60) & (F.col("hour_mean") > 0)), "rate_to_hour_mean", F.col("events") / F.col("hour_mean")
     )
     gauges = T.metric_ratios(samples)
     util = gauges.select(F.col("ts"), F.col("ratio").alias("signal"), F.col("instance"), F.lit("").alias("event_type"), F.col("value"))

@@ -38,3 +38,16 @@ def test_episodes_hold_and_inhibition(spark):
     digest = {(r.name, r.event_type): r.episodes for r in A.alert_digest(A.sustained_alerts(series, rules)).collect()}
     # the all-failing episode overlaps the high-failure one for the same type and hides it
     assert digest == {("all_events_failing", "Deposited"): 1, ("writer_down", ""): 1}
+
+
+def test_spikes_need_a_full_hour_before(spark):
+    # made-up log: one event a minute, five in minute 30 and in minute 70
+    minutes = [m for m in range(75) for _ in range(5 if m in (30, 70) else 1)]
+    log = spark.createDataFrame(
+        [(i, at(m), "s", "Deposited", True, 0.1, 0.05) for i, m in enumerate(minutes)],
+        "log_id bigint, ts timestamp, stream string, event_type string, ok boolean, duration_s double, cascade_s double",
+    )
+    samples = spark.createDataFrame([], "ts timestamp, metric string, labels string, value double")
+    got = [r.value for r in A.recorded_series(log, samples).where("signal = 'rate_to_hour_mean'").orderBy("ts").collect()]
+    assert len(got) == 15  # minutes 60 to 74
+    assert max(got) == got[10] == 5 / (64 / 60)
