@@ -5,7 +5,9 @@ random times and for random signature coordinates. A document sees the darts in
 its own regions and keeps the earliest for each coordinate. Two documents then
 agree in a coordinate as often as their weighted similarity says, and only a few
 hundred darts a document are ever looked at. Coordinates are banded; documents
-that share a band are compared exactly with the band's first document.
+that share a band are compared exactly with the band's first document. Where this
+leaves a band with several classes, its documents are also compared with all others
+that share one of their rarest shingles, which every similar pair does.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ ROWS = 4
 #: Characters of text and pairs of texts whose shingles a worker holds at once.
 CHARS_AT_ONCE = 2_000_000
 PAIRS_AT_ONCE = 200
+#: Counters that tell rare shingles from common ones; shingles share them by hash.
+COUNTERS = 1 << 20
+#: Keeps rounding from dropping a pair of just the least similarity.
+ROUNDING = 1e-6
 
 
 def signatures(texts: list[str]) -> np.ndarray:
@@ -83,17 +89,24 @@ def signed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text")).mapInPandas(run, "doc_id long, key long, bands array<long>")
 
 
-def links(docs: DataFrame, rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of different texts' keys that share a band and are similar enough.
+def with_firsts(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of text keys: in each band, all texts with the one of least key.
 
-    In each band, all texts are compared with one, so that a group of any size costs
-    as many comparisons as it has texts.
+    A group of any size gives only as many pairs as it has texts.
     """
     buckets = rows.select("key", F.explode("bands").alias("band")).distinct()
     firsts = buckets.groupBy("band").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = stored(buckets.join(firsts, "band").where("key <> a").select("a", F.col("key").alias("b")).distinct(), "candidate-pairs")
+    return buckets.join(firsts, "band").where("key <> a").select("a", F.col("key").alias("b")).distinct()
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Each different text once: key, text."""
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text")).dropDuplicates(["key"])
+    return docs.select(F.xxhash64(text).alias("key"), text.alias("text")).dropDuplicates(["key"])
+
+
+def links(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of the pairs (a, b) of text keys whose texts are similar enough."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -102,11 +115,95 @@ def links(docs: DataFrame, rows: DataFrame, similarity: float = SIMILARITY) -> D
                 alike = similarities(part["text_a"].tolist(), part["text_b"].tolist()) >= similarity
                 yield part.loc[alike, ["a", "b"]]
 
-    with_b = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    with_b = stored(pairs, "candidate-pairs").join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     with_both = with_b.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
 
 
+def counter(elements: np.ndarray) -> np.ndarray:
+    return (elements & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall on each counter."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for frame in frames:
+            for group in groups_by_size(frame["text"], CHARS_AT_ONCE):
+                total += np.bincount(counter(counted(group)[0]), minlength=COUNTERS)
+        (used,) = np.nonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    def together(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for frame in frames:
+            total[frame["counter"].to_numpy()] = frame["n"]
+        yield pd.DataFrame({"counts": [total.tobytes()]})
+
+    found = texts.select("text").mapInPandas(run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    # one value of 8 MB instead of a row for every counter, which would take far more of the driver's memory
+    row = found.repartition(1).mapInPandas(together, "counts binary").first()
+    return np.frombuffer(row[0], np.int64) if row else np.zeros(COUNTERS, np.int64)
+
+
+def rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text (key, root, text): key, root, size, rest, element.
+
+    ``size`` counts the text's shingles, ``rest`` those from this one on, rarest
+    first. Texts can only be similar enough if the first shingle that they share
+    leaves a rest of ``similarity`` times the size in both.
+    """
+    counts = shingle_counts(texts)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            done = 0
+            for group in groups_by_size(frame["text"], CHARS_AT_ONCE):
+                elements, text = counted(group)
+                order = np.lexsort((elements, counts[counter(elements)], text))
+                elements, text = elements[order], text[order]
+                sizes = np.bincount(text, minlength=len(group))
+                rest = np.cumsum(sizes)[text] - np.arange(len(text))
+                rare = rest >= similarity * sizes[text] - ROUNDING
+                owner = frame.iloc[done + text[rare]]
+                yield pd.DataFrame(
+                    {"key": owner["key"].to_numpy(), "root": owner["root"].to_numpy(), "size": sizes[text[rare]], "rest": rest[rare], "element": elements[rare].view(np.int64)}
+                )
+                done += len(group)
+
+    return texts.select("key", "root", "text").mapInPandas(run, "key long, root long, size int, rest int, element long")
+
+
+def across_classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of the texts (key, root, text) with different roots, among them all that are similar enough."""
+    rare = stored(rarest_shingles(texts, similarity), "rare-shingles")
+    # the shorter text of a pair must have the shared shingle even earlier
+    early = F.col("rest") * (1 + similarity) >= 2 * similarity * F.col("size") - ROUNDING
+    by_root = rare.groupBy("element", "root").agg(F.count("*").alias("n"), F.max(early).alias("early"))
+    # a large class isn't paired with itself: its members only meet those of other classes
+    largest = by_root.groupBy("element").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"), F.max("early").alias("early"))
+    largest = largest.where("roots > 1 and early").select("element", "largest")
+    shared = stored(rare.join(largest, "element").withColumn("outside", F.col("root") != F.col("largest")).drop("largest"), "shared-shingles")
+    meets = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    short = shared.where(early).select("element", F.explode(meets).alias("outside"), *(F.col(c).alias(f"{c}_a") for c in ("key", "root", "size", "rest")))
+    both = short.join(shared, ["element", "outside"]).where("root_a <> root and size_a <= size")
+    both = both.where(F.least("rest_a", "rest") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size")) - ROUNDING)
+    return both.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct()
+
+
+def roots_of(docs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """For every text key that is linked to another, the least key of its class: node, root."""
+    roots = components(links(texts_of(docs), with_firsts(rows), similarity))
+    keys = rows.select("key", "bands").dropDuplicates(["key"]).join(roots.withColumnRenamed("node", "key"), "key", "left")
+    buckets = keys.select("key", F.coalesce("root", "key").alias("root"), F.explode("bands").alias("band"))
+    divided = buckets.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    unsettled = stored(buckets.join(divided, "band").select("key", "root").distinct(), "unsettled-keys")
+    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"), "text").join(unsettled, "key").dropDuplicates(["key"])
+    texts = stored(texts, "unsettled-texts")
+    return components(links(texts, across_classes(texts, similarity), similarity).union(roots))
+
+
 def classified(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: doc_id, key (a hash of its text), root, class_id, class_size.
 
@@ -116,7 +213,7 @@ def classified(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     empty, and all empty texts are equal.
     """
     rows = stored(signed(docs), "signatures")
-    roots = components(links(docs, rows, similarity))
+    roots = roots_of(docs, rows, similarity)
     named = rows.select("doc_id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     named = stored(named.select("doc_id", "key", F.coalesce("root", "key").alias("root")), "classes")
     # stored, so that the join can split a class with very many documents

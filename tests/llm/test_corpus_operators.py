@@ -102,6 +102,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.one_per_class(table(spark, texts)).count() == len(set(found.values()))
 
 
+def test_near_copies_on_a_common_template_are_found(spark):
+    def words(name, n):
+        return [f"{name}.{i}" for i in range(n)]
+
+    # pairs are 0.82 alike, and 0.6 alike with all other texts
+    texts = [" ".join(words("form", 225) + words(f"case{i // 2}", 45) + words(f"copy{i}", 30)) for i in range(240)]
+    found = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.classified(table(spark, texts)).collect()}
+    assert found == {i: (i - i % 2, 2) for i in range(240)}
+
+
 def test_lines_stay_once(spark):
     long = sentence(9, 60)
     texts = [f"{long}\nfirst text only here", f"{long.upper()}!\nyes", f"second text only here\n{long}"]
