@@ -1,9 +1,10 @@
 """Secret scanning with corpus-wide ownership frequency.
 
-Patterns find candidate values. A value seen under many owners is a copied
-example; one seen under a single owner looks like a live credential. The
-frequencies also decide on loose candidates, which no pattern names: they count
-as secrets only where a single owner has them.
+Patterns find candidate values. A value that many repositories or owners hold is
+a copied example, even if all copies are one owner's; one with few holders looks
+like a live credential, even if it leaked to another owner. The frequencies also
+decide on loose candidates, which no pattern names: they count as secrets only
+where few hold them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ LOOSE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_=-]*[A-Z0-9])[A-Za-z0-9+/_=-
 
 MIN_ASSIGNED = 12
 MIN_ACCESS = 18
-#: From so many distinct owners on, a value counts as a copied example.
-EXAMPLE_OWNERS = 2
+#: From so many distinct repositories or owners on, a value counts as a copied example.
+EXAMPLE_REPOSITORIES = 10
+EXAMPLE_OWNERS = 5
 
 SPAN = "struct<kind:int,begin:int,finish:int,digest:long>"
 
@@ -69,12 +71,13 @@ def find_candidates(docs: DataFrame, repository: Column, owner: Column) -> DataF
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Per candidate hash: how many distinct repositories and owners hold it (a null owner counts as one)."""
+    """Per candidate hash: how many distinct repositories and owners hold it (a null counts as one).
+
+    Repositories of the same name under two owners are two.
+    """
     held = found.select(F.explode("spans.digest").alias("digest"), F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner"))
-    by_owner = held.groupBy("digest", "repository", "owner").count()
-    return by_owner.groupBy("digest").agg(
-        F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"), F.sum("count").alias("uses")
-    )
+    by_owner = held.distinct().groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
+    return by_owner.groupBy("digest").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
 def scan(docs: DataFrame, repository: Column | None = None, owner: Column | None = None) -> DataFrame:
@@ -84,16 +87,15 @@ def scan(docs: DataFrame, repository: Column | None = None, owner: Column | None
     document itself and its ``source``. A null text holds nothing. Repeated rows
     each keep their own result. Columns: ``doc_id``; ``n_assign``, ``n_access``,
     ``n_hex``; ``base_sha256``, a hash of the pattern spans; ``spans``, these and
-    the owner-specific loose ones as ``kind:start:end``; ``live_spans`` and
-    ``example_spans``, those with one owner and those with several.
+    the loose ones with few holders as ``kind:start:end``; ``live_spans`` and
+    ``example_spans``, those with few holders and those with many.
     """
     found = stored(
         find_candidates(docs, F.col("doc_id") if repository is None else repository, F.col("source") if owner is None else owner), "secret-candidates"
     )
+    few = (F.col("repositories") < EXAMPLE_REPOSITORIES) & (F.col("owners") < EXAMPLE_OWNERS)
     each = found.where(F.size("spans") > 0).select("row", F.explode("spans").alias("s")).select("row", "s.*")
-    judged = each.join(ownership(found), "digest").select(
-        "row", F.struct("begin", "kind", "finish", (F.col("owners") < EXAMPLE_OWNERS).alias("live")).alias("s")
-    )
+    judged = each.join(ownership(found), "digest").select("row", F.struct("begin", "kind", "finish", few.alias("live")).alias("s"))
     by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list("s")).alias("judged"))
     names = F.array(*map(F.lit, KINDS))
 

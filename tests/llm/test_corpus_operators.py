@@ -134,7 +134,7 @@ def test_surrogates_keep_format_and_identity(spark):
 def test_secrets_are_told_from_examples(spark):
     # invented credentials
     own, example = "0123456789abcdef01", "fedcba9876543210aa"
-    texts = [f"token = {own}", f"x {example}", f"y {example}", "password:short"]
+    texts = [f"token = {own}", f"x {example}", f"y {example}", "password:short", *(f"{i} {example}" for i in range(8))]
     rows = secret_scan.scan(table(spark, texts)).orderBy("doc_id").collect()
     assert (rows[0].n_assign, rows[0].n_hex, rows[0].spans) == (1, 1, "assign:0:26,hex:8:26")
     assert rows[0].base_sha256 == hashlib.sha256(b"assign:0:26,hex:8:26").hexdigest()
@@ -142,6 +142,15 @@ def test_secrets_are_told_from_examples(spark):
     assert rows[3].spans == ""
 
 
+def test_repositories_and_owners_decide_together(spark):
+    # invented credentials: an example all over one source, and a key whose document was copied to another source
+    example, leaked = "Ab1" * 9, "Xy7" * 9
+    docs = [(i, f"see {example}", "en", "hot") for i in range(12)] + [(20, f"key {leaked}", "en", "a"), (21, f"key {leaked}", "en", "b")]
+    rows = {r.doc_id: r for r in secret_scan.scan(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).collect()}
+    assert all((rows[i].spans, rows[i].live_spans, rows[i].example_spans) == ("", "", "owned:4:31") for i in range(12))
+    assert all((rows[i].spans, rows[i].live_spans, rows[i].example_spans) == ("owned:4:31", "owned:4:31", "") for i in (20, 21))
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     texts = ["One. Two, three.\nFour.", "One. Two, three.\nFour.", "One. Two, three.\nFive."]
     rows = fingerprints.fingerprinted(table(spark, texts)).orderBy("doc_id").collect()
