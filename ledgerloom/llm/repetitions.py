@@ -46,7 +46,7 @@ class CommonExtensions:
 
     def __init__(self, words: np.ndarray):
         # the end of the words differs from all words, and so does each place beyond it
-        self.words = np.concatenate([words, -1 - len(words) - np.arange(2 * CYCLE)])
+        self.words = np.concatenate([words, words.min(initial=0) - 1 - np.arange(2 * CYCLE)])
         places = np.arange(len(words) + CYCLE)
         sample = places[np.isin(places % CYCLE, COVER)]
         self.number = np.full(len(self.words) + 1, len(sample), np.int64)
@@ -127,7 +127,8 @@ def grid_pairs(words: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]
 def near_matches(words: np.ndarray, at: np.ndarray, period: np.ndarray) -> np.ndarray:
     """Whether the words around i and i + q agree over half a shortest run, which they do in every run."""
     need = SHORTEST // 2
-    wide = np.concatenate([-3 - len(words) - np.arange(need), words, -3 - len(words) - need - np.arange(need)])
+    beyond = words.min(initial=0) - 1 - np.arange(2 * need)  # differs from all words
+    wide = np.concatenate([beyond[:need], words, beyond[need:]])
     sides = []
     for direction, first in ((1, 0), (-1, -1)):
         going, equal = np.ones(len(at), bool), np.zeros(len(at), np.int64)
@@ -148,10 +149,12 @@ def runs_in(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     at, period = grid_pairs(joined, int(sizes.max(initial=0)))
     good = near_matches(joined, at, period)
     at, period = at[good], period[good]
+    text = np.searchsorted(starts, at, "right") - 1
+    inside = at + period < starts[text] + sizes[text]  # else the words are those of two texts
+    at, period, text = at[inside], period[inside], text[inside]
     if not len(at):
         return (np.zeros(0, np.int64),) * 4
     # only texts with such matches are looked at further
-    text = np.searchsorted(starts, at, "right") - 1
     some = np.unique(text)
     closer = np.concatenate([joined[starts[i] : starts[i] + sizes[i] + 1] for i in some])
     new_starts = np.cumsum(sizes[some] + 1) - sizes[some] - 1

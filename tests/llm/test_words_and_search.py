@@ -139,6 +139,17 @@ def test_runs_equal_plain_ones(spark):
         assert row.collapsed == " ".join(w for i, w in enumerate(words) if i not in repeats)
 
 
+def test_runs_of_one_text_among_very_many():
+    text = np.arange(40) % 7
+    found = repetitions.runs_in([np.zeros(0, np.int64)] * 45 + [text] + [np.arange(3)] * 100)
+    assert [int(x[0]) for x in found] == [45, 0, 40, 7]
+
+
+def test_texts_that_are_alike_make_no_run():
+    long, short = np.arange(200), np.arange(20)
+    assert [len(x) for x in repetitions.runs_in([long, short, short, short, short[:9]])] == [0] * 4
+
+
 def test_run_summary_of_odd_rows(spark, odd):
     rows = repetitions.run_summary(odd).collect()
     assert sorted((r.doc_id or 0, r.n_runs) for r in rows) == sorted((i or 0, int(i == 4)) for i, _, _ in ODD)
