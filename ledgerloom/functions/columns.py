@@ -128,11 +128,6 @@ def mul_div_wei(a: str | Column, b: str | Column) -> Column:
     )
 
 
-def ord_struct(block: str | Column = "block_number", log_index: str | Column = "log_index") -> Column:
-    """Event order: (block_number, log_index); timestamps never decide."""
-    return F.struct(col_of(block).alias("b"), col_of(log_index).alias("l"))
-
-
 def valid_utf8_hex(c: str | Column) -> Column:
     """True for unprefixed, even-length, all-hex text (empty included)."""
     c = col_of(c)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import columns as C
 from ledgerloom.operators import corrections
 from ledgerloom.plans import storage
+from ledgerloom.plans.buckets import BucketedTables
 from ledgerloom.session import work_dir
 from ledgerloom.sources import documents as D
 from ledgerloom.sources import stream as S
-from ledgerloom.sources.logs import latest_delivery
+from ledgerloom.sources.logs import EVENT_KEY, latest_delivery, merge_deliveries
 from ledgerloom.sources.tables import LOG_EVENT_NAMES, TYPED_LOGS, Tables
 
 LEDGER_NETWORK = "ledgernet"  # the network the ledger contract runs on
@@ -253,33 +254,26 @@ def cast_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_deliveries(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge new deliveries into a merged log: latest payload, earliest arrival, delivery count.
+def upsert_log(spark: SparkSession, state_dir: str, name: str, deliveries: DataFrame) -> BucketedTables:
+    """Merge deliveries into the log ``name`` under ``state_dir``, which has one row per event.
 
-    ``stored`` rows already carry ``first_seen_at`` and ``deliveries``; new rows
-    count one delivery each.
+    The log lies in hash buckets of the event key, and only the buckets of the batch's
+    events are written anew. The first batch creates it.
     """
-    payload = [c for c in batch.columns if c not in ("transaction_hash", "log_index")]
-    fresh = batch.withColumn("first_seen_at", F.col("created_at")).withColumn("deliveries", F.lit(1).cast("bigint"))
-    rows = fresh if stored is None else stored.unionByName(fresh)
-    return (
-        rows.groupBy("transaction_hash", "log_index")
-        .agg(
-            F.max_by(F.struct(*payload), F.col("created_at")).alias("_row"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.sum("deliveries").cast("bigint").alias("deliveries"),
-        )
-        .select("transaction_hash", "log_index", "_row.*", "first_seen_at", "deliveries")
-    )
-
-
-def event_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deposit log merged to one row per event and written as a new version."""
-    d = Tables(spark, data_dir).deposited_events
-    merged = merge_deliveries(None, d)
-    root = work_dir(spark, "deposit_log")
-    storage.write_table(spark, merged, root, "deposited_events")
-    out = storage.read_table(spark, root, "deposited_events")
+    store = BucketedTables(spark, state_dir)
+    if name in store:
+        touched = store.touched(name, deliveries)
+        store.write(name, merge_deliveries(store.read(name, touched), deliveries), touched)
+    else:
+        store.create(name, merge_deliveries(None, deliveries), EVENT_KEY)
+    store.commit(0 if store.batch is None else store.batch + 1)
+    return store
+
+
+def event_log_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The deposit log merged into the stored one: a row per event with its latest delivery."""
+    store = upsert_log(spark, state_dir or work_dir(spark, "deposit_log"), "deposited_events", Tables(spark, data_dir).deposited_events)
+    out = store.read("deposited_events")
     return out.select(
         "transaction_hash",
         "log_index",

@@ -297,7 +297,7 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much is staked for and against every claim, and by how many accounts."""
     model = LedgerModel.read(spark, data_dir)
-    holders = state.position_aggregate(state.money_events(model.logs.deposits, model.logs.redeems)).where("w.total_shares > 0")
+    holders = state.position_totals(state.position_rows(state.money_events(model.logs.deposits, model.logs.redeems))).where("newest.total_shares > 0")
     return rollups.claim_support(model.triple, model.vault, holders)
 
 

@@ -42,7 +42,7 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 def publish(spark: SparkSession, root: str, name: str, version_path: str) -> None:
     """Make a fully written version the table's current one."""
-    row = spark.createDataFrame([(version_path, time.time_ns())], MANIFEST)
+    row = spark.range(1).select(F.lit(version_path).alias("version"), F.lit(time.time_ns()).cast("bigint").alias("published"))
     row.coalesce(1).write.mode("append").json(_manifests(root, name))
 
 

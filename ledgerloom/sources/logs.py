@@ -8,8 +8,8 @@ events whose amounts or accounts are not usable:
 * amounts must be 1 to 38 ASCII digits (exact ``decimal(38,0)``);
 * accounts must be 40 hex digits with an optional ``0x``; they are grouped by
   their lower-case digits and printed in EIP-55 case only on output. Money
-  logs keep rows with a bad account, flagged ``accounts_ok = false``, because
-  a deposit still creates its vault; per-account tables drop them;
+  logs flag rows with a bad account as ``accounts_ok = false``, and the tables
+  drop them;
 * term ids get a ``0x`` prefix when neither ``0x`` nor ``0X`` leads.
 
 Deduplication is an aggregate with a partial (map-side) phase, so repeated
@@ -71,42 +71,39 @@ def _money_columns(df: DataFrame, amount_cols: list[str]) -> DataFrame:
 
 # columns every derived table reads from a log row, besides its payload
 ORDER_COLUMNS = ["block_number", "block_timestamp", "created_at"]
+MONEY_COLUMNS = ["term_id", "curve_id", "sender", "receiver", "vault_type"]
+DEPOSIT_AMOUNTS = ["assets", "assets_after_fees", "shares", "total_shares"]
+REDEEM_AMOUNTS = ["assets", "fees", "shares", "total_shares"]
+PRICE_AMOUNTS = ["share_price", "total_assets", "total_shares"]
 
 
-def clean_deposits(raw: DataFrame) -> DataFrame:
-    """Deduplicated, valid deposits keyed by account digits; amounts as decimals."""
-    amounts = ["assets", "assets_after_fees", "shares", "total_shares"]
-    cols = ORDER_COLUMNS + ["term_id", "curve_id", "sender", "receiver", "vault_type"] + amounts
-    return _money_columns(latest_delivery(raw, columns=cols), amounts)
+def valid_deposits(events: DataFrame) -> DataFrame:
+    """Valid deposits among events with one row each, keyed by account digits; amounts as decimals."""
+    return _money_columns(events, DEPOSIT_AMOUNTS)
 
 
-def clean_redeems(raw: DataFrame) -> DataFrame:
-    amounts = ["assets", "fees", "shares", "total_shares"]
-    cols = ORDER_COLUMNS + ["term_id", "curve_id", "sender", "receiver", "vault_type"] + amounts
-    return _money_columns(latest_delivery(raw, columns=cols), amounts)
+def valid_redeems(events: DataFrame) -> DataFrame:
+    return _money_columns(events, REDEEM_AMOUNTS)
 
 
-def clean_prices(raw: DataFrame) -> DataFrame:
-    amounts = ["share_price", "total_assets", "total_shares"]
-    d = latest_delivery(raw, columns=ORDER_COLUMNS + ["term_id", "curve_id", "vault_type"] + amounts)
+def valid_prices(events: DataFrame) -> DataFrame:
     ok = F.lit(True)
-    for c in amounts:
+    for c in PRICE_AMOUNTS:
         ok = ok & C.amount_valid(c)
-    return d.filter(ok).select(
+    return events.filter(ok).select(
         *EVENT_KEY,
         "block_number",
         "block_timestamp",
         C.normalize_term("term_id").alias("term_id"),
         "curve_id",
-        *[C.amount(c).alias(c) for c in amounts],
+        *[C.amount(c).alias(c) for c in PRICE_AMOUNTS],
         F.col("vault_type").cast("smallint").alias("vault_type"),
     )
 
 
-def clean_atoms(raw: DataFrame) -> DataFrame:
-    d = latest_delivery(raw, columns=ORDER_COLUMNS + ["term_id", "creator", "atom_wallet", "atom_data"])
+def valid_atoms(events: DataFrame) -> DataFrame:
     data, raw_data, _ = C.decode_hex_payload("atom_data")
-    return d.filter(C.account_valid("creator")).select(
+    return events.filter(C.account_valid("creator")).select(
         *EVENT_KEY,
         "block_number",
         "block_timestamp",
@@ -118,9 +115,8 @@ def clean_atoms(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_triples(raw: DataFrame) -> DataFrame:
-    d = latest_delivery(raw, columns=ORDER_COLUMNS + ["term_id", "subject_id", "predicate_id", "object_id", "creator"])
-    return d.filter(C.account_valid("creator")).select(
+def valid_triples(events: DataFrame) -> DataFrame:
+    return events.filter(C.account_valid("creator")).select(
         *EVENT_KEY,
         "block_number",
         "block_timestamp",
@@ -132,6 +128,47 @@ def clean_triples(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_deposits(raw: DataFrame) -> DataFrame:
+    """Deduplicated, valid deposits."""
+    return valid_deposits(latest_delivery(raw, columns=[*ORDER_COLUMNS, *MONEY_COLUMNS, *DEPOSIT_AMOUNTS]))
+
+
+def clean_redeems(raw: DataFrame) -> DataFrame:
+    return valid_redeems(latest_delivery(raw, columns=[*ORDER_COLUMNS, *MONEY_COLUMNS, *REDEEM_AMOUNTS]))
+
+
+def clean_prices(raw: DataFrame) -> DataFrame:
+    return valid_prices(latest_delivery(raw, columns=[*ORDER_COLUMNS, "term_id", "curve_id", "vault_type", *PRICE_AMOUNTS]))
+
+
+def clean_atoms(raw: DataFrame) -> DataFrame:
+    return valid_atoms(latest_delivery(raw, columns=[*ORDER_COLUMNS, "term_id", "creator", "atom_wallet", "atom_data"]))
+
+
+def clean_triples(raw: DataFrame) -> DataFrame:
+    return valid_triples(latest_delivery(raw, columns=[*ORDER_COLUMNS, "term_id", "subject_id", "predicate_id", "object_id", "creator"]))
+
+
+def merge_deliveries(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge new deliveries into a merged log: latest payload, earliest arrival, delivery count.
+
+    ``stored`` rows already carry ``first_seen_at`` and ``deliveries``; new rows
+    count one delivery each.
+    """
+    payload = [c for c in batch.columns if c not in EVENT_KEY]
+    fresh = batch.withColumn("first_seen_at", F.col("created_at")).withColumn("deliveries", F.lit(1).cast("bigint"))
+    rows = fresh if stored is None else stored.unionByName(fresh)
+    return (
+        rows.groupBy(*EVENT_KEY)
+        .agg(
+            F.max_by(F.struct(*payload), F.col("created_at")).alias("_row"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.sum("deliveries").cast("bigint").alias("deliveries"),
+        )
+        .select(*EVENT_KEY, "_row.*", "first_seen_at", "deliveries")
+    )
+
+
 @dataclass
 class LedgerLogs:
     """The five typed logs after deduplication and validation."""

@@ -47,13 +47,9 @@ class Tables:
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A table's files as a stream, from the start, a bounded number of files per micro-batch.
 
-    The folder holds many tables, so the source watches the folder and keeps
-    only files named for this table.
+    The table may be one file, several whose names start with its name, or a folder of
+    files. The pattern finds all of these, and files that are added later.
     """
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)

@@ -98,7 +98,7 @@ def vaults(dep: pd.DataFrame, red: pd.DataFrame, prices: pd.DataFrame, redeem_ac
                       updated_at=ts(w.block_timestamp))
     dv = defaultdict(list)
     for _, r in latest(dep).iterrows():
-        if amounts_ok(r, ["assets", "assets_after_fees", "shares", "total_shares"]):
+        if amounts_ok(r, ["assets", "assets_after_fees", "shares", "total_shares"]) and acc(r.sender) and acc(r.receiver):
             dv[(term(r.term_id), r.curve_id)].append(r)
     for k, rows in dv.items():
         if k in out or not stubs:

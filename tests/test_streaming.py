@@ -3,16 +3,23 @@
 import os
 import shutil
 import tempfile
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from builders import ATOM, BOB, DEPOSIT, PRICE, REDEEM, TRIPLE, atom, deposit, price, redeem, triple
 from frames import assert_same_rows, spark_rows
-from ledgerloom.plans import storage
+from ledgerloom.plans import buckets, storage
+from ledgerloom.plans.buckets import BucketedTables
+from ledgerloom.plans.ingest_jobs import upsert_log
 from ledgerloom.plans.ledger import DERIVED_TABLES, LedgerModel
 from ledgerloom.sources.logs import LedgerLogs
-from ledgerloom.sources.tables import LOG_TABLES
+from ledgerloom.sources.tables import LOG_TABLES, read_stream
 from ledgerloom.streaming import ledger_stream as L
+from ledgerloom.streaming.ledger_state import LedgerState
 
 LOGS = LOG_TABLES[:5]
 
@@ -42,45 +49,115 @@ def batch_truth(spark, d):
     return LedgerModel(LedgerLogs.from_raw(*ext))
 
 
-def test_stream_state_equals_rebuild(spark, small_dir):
-    d = make_split_dir(small_dir)
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    tables = DERIVED_TABLES
-    L.maintain(spark, d, root, tables=tables)
-    truth = batch_truth(spark, d)
+def assert_equals_rebuild(ledger, truth, tables=DERIVED_TABLES):
     for t in tables:
-        cols, got = spark_rows(storage.read_table(spark, f"{root}/state", t))
+        cols, got = spark_rows(ledger.table(t))
         _, want = spark_rows(truth.table(t).select(*cols))
         assert_same_rows(got, want)
-    # a restart from the checkpoint finds no new input and changes nothing
-    before = storage.current_version(spark, f"{root}/state", "position")
-    L.maintain(spark, d, root, tables=tables)
-    assert storage.current_version(spark, f"{root}/state", "position") == before
 
 
-def test_stream_ingest_is_idempotent(spark, small_dir):
+def test_state_goes_on_after_a_stop_and_equals_a_rebuild(spark, small_dir, monkeypatch):
     d = make_split_dir(small_dir)
+    later = [os.path.join(d, f"stream_entries-{i}.parquet") for i in (1, 2)]
+    for path in later:
+        os.rename(path, path + ".later")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store = L.ingest(spark, d, root)
-    keys = L.merged_log_keys(store)
-    n = keys.count()
-    assert keys.select("target", "transaction_hash", "log_index").distinct().count() == n
-    L.ingest(spark, d, root)
-    assert L.merged_log_keys(store).count() == n
+    L.maintain(spark, d, root)
+    for path in later:
+        os.rename(path + ".later", path)
+
+    # the next run dies after it has written everything, just before the batch counts
+    def lost(self, batch):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(BucketedTables, "commit", lost)
+        with pytest.raises(StreamingQueryException):
+            L.maintain(spark, d, root)
+    assert BucketedTables(spark, root).batch == 0
+
+    taken = []
+    take_in = L.take_in
+    monkeypatch.setattr(L, "take_in", lambda ledger, entries, batch: (taken.append((batch, entries.count())), take_in(ledger, entries, batch)))
+    ledger = L.maintain(spark, d, root)
+    # no entry of the first batch is read again; the third repeats it and changes nothing
+    n = spark.read.parquet(*later).count()
+    assert [b for b, _ in taken] == [1, 2] and sum(c for _, c in taken) == n
+    assert_equals_rebuild(ledger, batch_truth(spark, d))
+
+
+def stored_logs(spark, deposits, redeems=()):
+    """A folder-like object with small logs, made up for the tests."""
+    logs = {
+        "deposited_events": spark.createDataFrame(deposits, DEPOSIT),
+        "redeemed_events": spark.createDataFrame(list(redeems), REDEEM),
+        "share_price_changed_events": spark.createDataFrame([price("p1", 1000, term="0x0a")], PRICE),
+        "atom_created_events": spark.createDataFrame([atom("a1", 999, "0x0a")], ATOM),
+        "triple_created_events": spark.createDataFrame([triple("t1", 999, "0x01", "0x0a", "0x0b", "0x0c")], TRIPLE),
+    }
+    return SimpleNamespace(spark=spark, **logs), logs
+
+
+def test_corrected_and_late_events_equal_a_rebuild(spark):
+    base, logs = stored_logs(spark, [deposit("d1", 1000, 10), deposit("d2", 1002, 30), deposit("d3", 1003, 5, receiver=BOB, term="0x0a")])
+    ledger = LedgerState(tempfile.mkdtemp(prefix="run-", dir="/tmp"), base, buckets=4)
+    batches = [
+        {"deposited_events": [deposit("d4", 1001, 20), deposit("d1", 1000, 10, arrival=9)]},  # a late event and a replay
+        {"deposited_events": [deposit("d2", 1002, 7, receiver=BOB, arrival=20)]},  # moves to another account
+        {"redeemed_events": [redeem("r1", 1005, 0, receiver=BOB)], "triple_created_events": [triple("t2", 1004, "0x01", "0x0a", "0x0d", "0x0c")]},
+        {"triple_created_events": [triple("t2", 1004, "0x01", "0x0a", "0x0b", "0x0c", creator="no account", arrival=20)]},  # no longer valid
+    ]
+    schemas = dict(zip(LOGS, (ATOM, TRIPLE, DEPOSIT, REDEEM, PRICE)))
+    for i, rows in enumerate(batches):
+        batch = {log: spark.createDataFrame(rows.get(log, []), schemas[log]) for log in LOGS}
+        ledger.apply(batch, i)
+        ledger.apply(batch, i)  # a batch that is tried again counts once
+        logs = {log: logs[log].unionByName(batch[log]) for log in LOGS}
+        if i % 2:
+            assert_equals_rebuild(ledger, LedgerModel(LedgerLogs.from_raw(*[logs[log] for log in LOGS])))
+
+
+def test_a_small_batch_reads_and_writes_its_buckets_only(spark):
+    many = [deposit(f"d{i}", 1000 + i, i, term=f"0x{i % 50:02x}") for i in range(400)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = upsert_log(spark, root, "deposits", spark.createDataFrame(many, DEPOSIT))
+    second = upsert_log(spark, root, "deposits", spark.createDataFrame([deposit("new", 2000, 1), deposit("new", 2000, 2, arrival=5)], DEPOSIT))
+    changed = [b for b, place in second.tables["deposits"]["places"].items() if place != first.tables["deposits"]["places"].get(b)]
+    assert len(changed) == 1 and second.read("deposits").count() == 401
+    assert second.read("deposits").where("transaction_hash = 'new'").select("total_shares", "deliveries").first() == ("2", 2)
+
 
+def test_a_growing_table_gets_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    store = BucketedTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.create("t", spark.range(15), ["id"], 2)
+    assert store.tables["t"]["buckets"] == 2
+    store.create("t", spark.range(500), ["id"], 2)
+    assert store.tables["t"]["buckets"] >= 50 and store.read("t").distinct().count() == 500
+    assert store.rows_of("t", spark.range(3), ["id"]).count() == 3
 
-def test_repeating_an_older_delivery_undoes_the_correction(spark):
-    columns = "transaction_hash string, log_index long, assets string, created_at timestamp"
-    at = [f"2024-01-0{d} 00:00:00" for d in range(1, 6)]
 
-    def rows(*values):
-        return spark.createDataFrame([(h, 1, a, None) for h, a, _ in values], columns).drop("created_at").join(
-            spark.createDataFrame([(h, a, c) for h, a, c in values], "transaction_hash string, assets string, c string"), ["transaction_hash", "assets"]
-        ).selectExpr("transaction_hash", "log_index", "assets", "cast(c as timestamp) created_at").distinct()
+@pytest.mark.parametrize("folder", [True, False])
+def test_tables_stream_as_files_and_as_folders(spark, small_dir, folder):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    entries = spark.read.parquet(os.path.join(small_dir, "stream_entries.parquet"))
+    if folder:
+        entries.repartition(2).write.parquet(f"{d}/stream_entries.parquet")
+    else:
+        shutil.copy(os.path.join(small_dir, "stream_entries.parquet"), d)
+    read = []
+    query = read_stream(spark, d, "stream_entries").writeStream.foreachBatch(lambda rows, _: read.append(rows.count()))
+    query.option("checkpointLocation", f"{d}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sum(read) == entries.count() and len(read) == (2 if folder else 1)
+
 
-    earlier = rows(("x", "1", at[0]), ("x", "2", at[1]), ("y", "5", at[0]))
-    batch = rows(("x", "1", at[2]), ("y", "5", at[2]))
-    assert [r.transaction_hash for r in L._new_rows(earlier, batch).collect()] == ["x"]
+def test_stream_ingest_is_idempotent(spark, small_dir):
+    d = make_split_dir(small_dir)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    keys = L.merged_log_keys(L.ingest(spark, d, root))
+    n = keys.count()
+    assert keys.select("target", "transaction_hash", "log_index").distinct().count() == n
+    assert L.merged_log_keys(L.ingest(spark, d, root)).count() == n
 
 
 def test_a_table_keeps_its_version_when_publishing_the_next_one_fails(spark):
