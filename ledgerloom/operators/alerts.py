@@ -1,18 +1,16 @@
 """Recording rules, sustained-condition alerts, inhibition and grouping.
 
-``recorded_series`` evaluates the monitoring signals on a fixed step over a
-trailing window, giving one long table ``(ts, signal, instance, event_type,
-value)``. ``sustained_alerts`` joins it with the alert rules (a fixed, small
-table, broadcast) and finds episodes in which a rule's condition holds at
-every step for at least the rule's hold time: a gaps-and-islands pass per
-(rule, instance, event type) whose partitions grow with the time span, not
-the event volume. ``alert_digest`` applies inhibition and groups episodes for
-delivery.
+``recorded_series`` evaluates the monitoring signals, those of the process log for
+each event type on a fixed step over a trailing window, giving one long table
+``(ts, signal, instance, event_type, value)``. ``sustained_alerts`` joins it with the
+alert rules (a fixed, small table, broadcast) and finds episodes in which a rule's
+condition holds at every step for at least the rule's hold time. ``alert_digest``
+applies inhibition and groups episodes for delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import telemetry as T
@@ -21,83 +19,109 @@ SERIES_COLUMNS = ["ts", "signal", "instance", "event_type", "value", "max_gap_s"
 SCRAPE_STALENESS_S = 3_600  # a scraped value stands until the next scrape, at most this long
 
 
-def _sliding(ts: str, window_s: int, step_s: int):
-    return F.window(ts, f"{window_s} seconds", f"{step_s} seconds")
-
-
-def _series(df: DataFrame, signal: str, value, instance=None, event_type=None) -> DataFrame:
-    return df.select(
-        F.col("ts"),
-        F.lit(signal).alias("signal"),
-        (instance if instance is not None else F.lit("")).alias("instance"),
-        (event_type if event_type is not None else F.lit("")).alias("event_type"),
-        value.cast("double").alias("value"),
-    )
+# counters of the database behind each writer, and the signals of their rates per second
+RATES = {
+    "db_commits_total": "commit_rate",
+    "db_rollbacks_total": "rollback_rate",
+    "db_deadlocks_total": "deadlock_rate",
+    "db_conflicts_total": "conflict_rate",
+    "db_inserts_total": "insert_rate",
+    "db_updates_total": "update_rate",
+    "db_deletes_total": "delete_rate",
+    "db_reads_total": "read_rate",
+}
+# gauges that are signals as they are
+GAUGES = {"writer_healthy": "healthy", "up": "up", "pool_connections_in_use": "pool_in_use", "db_connections_active": "connections_active", "db_size_bytes": "db_size_bytes"}
+
+
+def _long(df: DataFrame, signals: dict[str, Column]) -> DataFrame:
+    """One row per signal that has a value; ``df`` has ts, instance and event_type."""
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("signal"), value.cast("double").alias("value")) for name, value in signals.items()]))
+    return df.select("ts", "instance", "event_type", values.alias("s")).select("ts", "s.signal", "instance", "event_type", "s.value").where("value is not null")
+
+
+def event_signals(log: DataFrame, window_s: int, step_s: int) -> DataFrame:
+    """Outcomes and latencies of each event type over the trailing window; none while it is idle."""
+    window = F.window("ts", f"{window_s} seconds", f"{step_s} seconds").alias("w")
+    quantiles = F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))
+    rows = log.groupBy(window, "event_type").agg(
+        F.count("*").alias("n"),
+        F.count_if(~F.col("ok")).alias("failed"),
+        F.count_if(F.col("duration_s") <= 1).alias("quick"),
+        *[F.percentile_approx(c, quantiles, 10_000).alias(f"{c}_q") for c in ("duration_s", "cascade_s")],
+        *[F.avg(c).alias(f"{c}_mean") for c in ("duration_s", "cascade_s")],
+        F.sum("duration_s").alias("duration"),
+        F.sum("cascade_s").alias("cascade"),
+    )
+    rows = rows.select("*", F.col("w.end").alias("ts"), F.lit("").alias("instance"), F.sum("n").over(Window.partitionBy("w")).alias("all"))
+    signals = {
+        "failure_pct": F.col("failed") * 100.0 / F.col("n"),
+        "success_pct": 100 - F.col("failed") * 100.0 / F.col("n"),
+        "failed_rate": F.col("failed") / float(window_s),
+        "event_share_pct": F.col("n") * 100.0 / F.col("all"),
+        "within_1s_pct": F.col("quick") * 100.0 / F.col("n"),
+        "cascade_overhead_pct": F.try_divide(F.col("cascade") * 100.0, F.col("duration")),
+        "event_mean_s": F.col("duration_s_mean"),
+        "cascade_mean_s": F.col("cascade_s_mean"),
+    }
+    for i, q in enumerate(("p50", "p95", "p99")):
+        signals |= {f"event_{q}_s": F.get("duration_s_q", F.lit(i)), f"cascade_{q}_s": F.get("cascade_s_q", F.lit(i))}
+    return _long(rows, signals)
+
+
+def rate_signals(log: DataFrame, window_s: int) -> DataFrame:
+    """Each event type's rate, zero while idle, and how it compares with the hour before."""
+    minutes = T.minute_counts_by_type(log)
+    window = Window.partitionBy("event_type", "day").orderBy("minute_start")
+    recent = F.sum("events").over(window.rowsBetween(1 - window_s // 60, 0))
+    hour = window.rowsBetween(-59, 0)
+    rows = T.days_with_hour_before(minutes).select(
+        "*", recent.alias("recent"), F.sum("events").over(hour).alias("hour"), F.max("events").over(hour).alias("peak")
+    )
+    rows = rows.where(~F.col("carried")).join(T.with_hour_mean(minutes, ("event_type",)).drop("events"), ["event_type", "minute_start"])
+    rows = rows.select("*", (F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")).alias("ts"), F.lit("").alias("instance"))
+    operations = F.create_map(*[F.lit(x) for t, ops in T.OPERATIONS.items() for x in (t, len(ops))])
+    rate = F.col("recent") / float(window_s)
+    return _long(
+        rows,
+        {
+            "event_rate": rate,
+            "operation_rate": rate * operations[F.col("event_type")],
+            "rate_to_hour_mean": F.try_divide(F.col("events"), F.col("hour_mean")),
+            "events_1h": F.col("hour"),
+            "peak_rate_1h": F.col("peak") / 60.0,
+        },
+    )
+
+
+def scraped_signals(samples: DataFrame, window_s: int) -> DataFrame:
+    """Signals of each writer instance and its database, at the times of their scrapes."""
+    blank, instance = F.lit("").alias("event_type"), T.label("labels", "instance").alias("instance")
+    seconds = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
+    names = F.create_map(*[F.lit(x) for pair in (RATES | GAUGES).items() for x in pair])
+    steps = T.counter_steps(samples.where(F.col("metric").isin(*RATES)))
+    rates = steps.select("ts", names[F.col("metric")].alias("signal"), instance, blank, (F.col("increase") / seconds).alias("value"))
+    gauges = T.distinct_samples(samples.where(F.col("metric").isin(*GAUGES)))
+    sizes = T.consecutive_pairs(gauges.where("metric = 'db_size_bytes'"), ["labels"], "ts", ["value"])
+    growth = sizes.select("ts", F.lit("db_growth_rate").alias("signal"), instance, blank, ((F.col("value") - F.col("prev_value")) / seconds).alias("value"))
+    gauges = gauges.select("ts", names[F.col("metric")].alias("signal"), instance, blank, "value")
+    use = T.metric_ratios(samples).select("ts", F.col("ratio").alias("signal"), "instance", blank, "value")
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s))
+    ratios = T.db_counter_ratios(samples, window_s).select(end.alias("ts"), F.col("ratio").alias("signal"), "instance", blank, "value")
+    return T.union_all([rates, growth, gauges, use, ratios])
 
 
 def recorded_series(
     log: DataFrame, samples: DataFrame, window_s: int = 300, step_s: int = 60, staleness_s: int = SCRAPE_STALENESS_S
 ) -> DataFrame:
-    """All recording-rule signals, evaluated every ``step_s`` over the trailing ``window_s``.
+    """All recorded signals. Those of the process log are evaluated every ``step_s`` over the trailing ``window_s``.
 
-    The evaluation time ``ts`` is the end of each sliding window for signals
-    from the process log, and the scrape time for scraped signals.
     ``max_gap_s`` is how far apart two evaluations of a series may be and still
     count as continuous: one step for process-log signals, the staleness
     window for scraped ones.
     """
-    win = _sliding("ts", window_s, step_s)
-    per_type = log.groupBy(win.alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("ok")).alias("failed")
-    ).withColumn("ts", F.col("w.end"))
-    failure = _series(per_type, "failure_pct", F.col("failed") * 100.0 / F.col("n"), event_type=F.col("event_type"))
-    overall = log.groupBy(win.alias("w")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("duration_s", 0.95, 10_000).alias("p95"),
-        F.percentile_approx("cascade_s", 0.95, 10_000).alias("cp95"),
-    ).withColumn("ts", F.col("w.end"))
-    rate = _series(overall, "event_rate", F.col("n") / float(window_s))
-    p95 = _series(overall, "event_p95_s", F.col("p95"))
-    cp95 = _series(overall.filter(F.col("cp95").isNotNull()), "cascade_p95_s", F.col("cp95"))
-    # minutes without events also evaluate: a zero rate is what the no-events rule looks for
-    minutes = T.minute_counts(log)
-    w = Window.orderBy("minute_start")
-    idle = minutes.select(
-        (F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")).alias("ts"),
-        F.sum("events").over(w.rowsBetween(-(window_s // 60) + 1, 0)).alias("n"),
-        F.avg("events").over(w.rowsBetween(-60, -1)).alias("hour_mean"),
-        F.count(F.lit(1)).over(w.rowsBetween(-60, -1)).alias("minutes_before"),
-        F.col("events"),
-    )
-    zero_rate = _series(idle.filter(F.col("n") == 0), "event_rate", F.lit(0.0))
-    spike = _series(
-        idle.filter((F.col("minutes_before") == 60) & (F.col("hour_mean") > 0)), "rate_to_hour_mean", F.col("events") / F.col("hour_mean")
-    )
-    gauges = T.metric_ratios(samples)
-    util = gauges.select(F.col("ts"), F.col("ratio").alias("signal"), F.col("instance"), F.lit("").alias("event_type"), F.col("value"))
-    s = T.distinct_samples(samples).withColumn("instance", T.label("labels", "instance"))
-    healthy = _series(s.filter(F.col("metric") == "writer_healthy"), "healthy", F.col("value"), instance=F.col("instance"))
-    up = _series(s.filter(F.col("metric") == "up"), "up", F.col("value"), instance=F.col("instance"))
-    inc = T.counter_increases(
-        samples.filter(F.col("metric").isin("db_deadlocks_total", "db_conflicts_total")), step_s
-    ).withColumn("ts", F.col("window_start") + F.make_dt_interval(secs=F.lit(step_s)))
-    dead = _series(
-        inc.filter(F.col("metric") == "db_deadlocks_total"), "deadlock_rate", F.col("increase") / float(step_s),
-        instance=T.label("labels", "instance"),
-    )
-    conf = _series(
-        inc.filter(F.col("metric") == "db_conflicts_total"), "conflict_rate", F.col("increase") / float(step_s),
-        instance=T.label("labels", "instance"),
-    )
-    db = T.db_counter_ratios(samples, window_s).select(
-        (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s))).alias("ts"),
-        F.col("ratio").alias("signal"),
-        "instance",
-        F.lit("").alias("event_type"),
-        "value",
-    )
-    from_log = T.union_all([failure, rate, zero_rate, p95, cp95, spike]).withColumn("max_gap_s", F.lit(step_s))
-    scraped = T.union_all([util, healthy, up, dead, conf, db]).withColumn("max_gap_s", F.lit(max(staleness_s, step_s)))
+    from_log = event_signals(log, window_s, step_s).unionByName(rate_signals(log, window_s)).withColumn("max_gap_s", F.lit(step_s))
+    scraped = scraped_signals(samples, window_s).withColumn("max_gap_s", F.lit(max(staleness_s, step_s)))
     return from_log.unionByName(scraped).select(*SERIES_COLUMNS)
 
 
@@ -114,32 +138,38 @@ def _holds(op, value, threshold):
 def sustained_alerts(series: DataFrame, rules: DataFrame, step_s: int = 60) -> DataFrame:
     """Episodes in which a rule's condition holds continuously for at least its hold time.
 
-    Each series of evaluations is split into runs of consecutive true
-    evaluations no more than the series' ``max_gap_s`` apart (gaps and
-    islands); a run whose span reaches ``hold_s`` is an episode. Rules are a
-    fixed table of a few rows and are broadcast.
+    Evaluations are continuous if they are no more than the series' ``max_gap_s``
+    apart. Each day's evaluations of a series are cut into runs on their own; then runs
+    that end one day and begin the next are put together, so that a long series is
+    never one task's work. Rules are a fixed table of a few rows and are broadcast.
     """
     r = F.broadcast(rules.select("rule_id", "name", "signal", "op", "threshold", "hold_s", "severity"))
     ev = series.join(r, "signal").withColumn("firing", _holds(F.col("op"), F.col("value"), F.col("threshold")))
     keys = ["rule_id", "instance", "event_type"]
-    ev = ev.groupBy(*keys, "name", "severity", "hold_s", "ts").agg(
-        F.bool_or("firing").alias("firing"), F.max("max_gap_s").alias("max_gap_s")
-    )
-    w = Window.partitionBy(*keys).orderBy("ts")
-    prev_ts = F.lag("ts").over(w)
-    prev_fire = F.lag("firing").over(w)
-    new_run = (
-        prev_ts.isNull()
-        | (prev_fire != F.col("firing"))
-        | ((F.unix_seconds("ts") - F.unix_seconds(prev_ts)) > F.greatest(F.col("max_gap_s"), F.lit(step_s)))
-    )
-    runs = ev.withColumn("run", F.sum(new_run.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    episodes = (
-        runs.filter("firing")
-        .groupBy(*keys, "name", "severity", "hold_s", "run")
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("evaluations"))
-        .withColumn("held_s", F.unix_seconds("end_ts") - F.unix_seconds("start_ts"))
-    )
+    about = [*keys, "name", "severity", "hold_s"]
+    ev = ev.groupBy(*about, F.floor(F.unix_seconds("ts") / T.DAY_S).alias("day"), "ts").agg(
+        F.bool_or("firing").alias("firing"), F.greatest(F.max("max_gap_s"), F.lit(step_s)).alias("gap")
+    )
+    by_day = Window.partitionBy(*keys, "day").orderBy("ts")
+    before = F.lag(F.struct("ts", "firing")).over(by_day)
+    apart = F.unix_seconds("ts") - F.unix_seconds(before["ts"]) > F.col("gap")
+    new_run = (before.isNull() | (before["firing"] != F.col("firing")) | apart).cast("int")
+    ev = ev.select("*", new_run.alias("new"), before.isNull().alias("opens"), F.lead("ts").over(by_day).isNull().alias("closes"))
+    ev = ev.withColumn("run", F.sum("new").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = ev.where("firing").groupBy(*about, "day", "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("evaluations"), F.max("gap").alias("gap"),
+        F.bool_or("opens").alias("opens"), F.bool_or("closes").alias("closes"),
+    )
+    # at most two runs a day touch its ends
+    over_days = Window.partitionBy(*keys).orderBy("start_ts")
+    last = F.lag(F.struct("end_ts", "closes")).over(over_days)
+    goes_on = F.col("opens") & last["closes"] & (F.unix_seconds("start_ts") - F.unix_seconds(last["end_ts"]) <= F.col("gap"))
+    edges = runs.where("opens or closes").withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    edges = edges.withColumn("episode", F.sum("new").over(over_days.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = edges.groupBy(*about, "episode").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("evaluations").alias("evaluations"))
+    columns = [*about, "start_ts", "end_ts", "evaluations"]
+    episodes = runs.where("not (opens or closes)").select(*columns).union(joined.select(*columns))
+    episodes = episodes.withColumn("held_s", F.unix_seconds("end_ts") - F.unix_seconds("start_ts"))
     return episodes.filter(F.col("held_s") >= F.col("hold_s")).select(
         "rule_id", "name", "severity", "instance", "event_type", "start_ts", "end_ts", "held_s", "evaluations"
     )

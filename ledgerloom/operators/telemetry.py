@@ -90,16 +90,21 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(["metric", "labels", "ts"])
 
 
+def counter_steps(samples: DataFrame) -> DataFrame:
+    """Consecutive samples of every counter, with the ``increase`` between them, allowing for resets."""
+    c = distinct_samples(samples).filter(F.col("metric").rlike(COUNTER_PATTERN))
+    pairs = consecutive_pairs(c, ["metric", "labels"], "ts", ["value"])
+    delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
+    return pairs.withColumn("increase", delta)
+
+
 def counter_increases(samples: DataFrame, window_s: int) -> DataFrame:
-    """Per counter series and window: the increase, allowing for resets.
+    """Per counter series and window: the increase.
 
     A pair of consecutive samples belongs to the window of its later sample.
     """
-    c = distinct_samples(samples).filter(F.col("metric").rlike(COUNTER_PATTERN))
-    pairs = consecutive_pairs(c, ["metric", "labels"], "ts", ["value"])
-    delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
-    return pairs.groupBy(window_start("ts", window_s).alias("window_start"), "metric", "labels").agg(
-        F.sum(delta).alias("increase")
+    return counter_steps(samples).groupBy(window_start("ts", window_s).alias("window_start"), "metric", "labels").agg(
+        F.sum("increase").alias("increase")
     )
 
 
@@ -249,47 +254,76 @@ def latency_summary(log: DataFrame, window_s: int = 300) -> DataFrame:
 
 
 def minute_counts(log: DataFrame) -> DataFrame:
-    """Events per minute over the full minute grid (0 for idle minutes), with a grid index."""
+    """Events per minute over the full minute grid, 0 for idle minutes."""
     counts = log.groupBy(window_start("ts", 60).alias("minute_start")).agg(F.count(F.lit(1)).alias("events"))
     grid = window_grid(log, 60).withColumnRenamed("window_start", "minute_start")
-    j = grid.join(counts, "minute_start", "left").select(
-        "minute_start", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
-    )
-    return j
+    return grid.join(counts, "minute_start", "left").select("minute_start", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+
+
+def minute_counts_by_type(log: DataFrame) -> DataFrame:
+    """Events per minute for each known event type, 0 for idle minutes."""
+    counts = log.groupBy(window_start("ts", 60).alias("minute_start"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+    types = F.explode(F.array(*[F.lit(t) for t in EVENT_TYPES])).alias("event_type")
+    grid = window_grid(log, 60).select(F.col("window_start").alias("minute_start"), types)
+    joined = grid.join(counts, ["minute_start", "event_type"], "left")
+    return joined.select("minute_start", "event_type", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+
+
+DAY_S = 86_400
+
+
+def _day(minute: str) -> Column:
+    return F.floor(F.unix_seconds(minute) / DAY_S)
+
+
+def days_with_hour_before(minutes: DataFrame) -> DataFrame:
+    """Each day's minutes with a copy of the last hour of the day before (``carried``).
+
+    Windows that look back at most an hour can then run day by day, in parallel.
+    """
+    day = _day("minute_start")
+    late = F.unix_seconds("minute_start") % DAY_S >= DAY_S - 3600
+    copies = F.when(late, F.array(day, day + 1)).otherwise(F.array(day))
+    return minutes.select("*", F.explode(copies).alias("day")).withColumn("carried", F.col("day") != day)
 
 
 def throughput_peaks(log: DataFrame) -> DataFrame:
     """Per minute: rate, trailing one-hour peak and lifetime average.
 
-    The window runs over the minute grid, whose size is the time span in
-    minutes, independent of the number of events.
+    Days are worked on apart. What lies before a day comes in as one total per day.
     """
-    m = minute_counts(log)
-    w = Window.orderBy("minute_start")
-    rate = F.col("events") / 60.0
-    return m.select(
+    minutes = minute_counts(log)
+    days = minutes.groupBy(_day("minute_start").alias("day"), F.lit(0).alias("all")).agg(F.sum("events").alias("n"), F.count("*").alias("minutes"))
+    before = Window.partitionBy("all").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "minutes")])
+    w = Window.partitionBy("day").orderBy("minute_start")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    own = ~F.col("carried")
+    rows = days_with_hour_before(minutes).select(
+        "*",
+        F.max(F.col("events") / 60.0).over(w.rowsBetween(-59, 0)).alias("peak_rate_1h"),
+        F.sum(F.when(own, F.col("events")).otherwise(0)).over(so_far).alias("n_today"),
+        F.count_if(own).over(so_far).alias("minutes_today"),
+    )
+    return rows.where(own).join(earlier, "day").select(
         "minute_start",
         "events",
-        rate.alias("rate"),
-        F.max(rate).over(w.rowsBetween(-59, 0)).alias("peak_rate_1h"),
-        (F.sum("events").over(w.rowsBetween(Window.unboundedPreceding, 0)) / (60.0 * F.row_number().over(w))).alias(
-            "lifetime_avg_rate"
-        ),
+        (F.col("events") / 60.0).alias("rate"),
+        "peak_rate_1h",
+        ((F.col("n_before") + F.col("n_today")) / (60.0 * (F.col("minutes_before") + F.col("minutes_today")))).alias("lifetime_avg_rate"),
     )
 
 
+def with_hour_mean(minutes: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Minutes with ``hour_mean``, the mean of the 60 minutes before; null until there are as many."""
+    before = Window.partitionBy(*keys, "day").orderBy("minute_start").rowsBetween(-60, -1)
+    mean = F.when(F.count(F.lit(1)).over(before) == 60, F.avg("events").over(before))
+    return days_with_hour_before(minutes).select("*", mean.alias("hour_mean")).where(~F.col("carried")).drop("day", "carried")
+
+
 def rate_spikes(log: DataFrame) -> DataFrame:
-    m = minute_counts(log)
-    w = Window.orderBy("minute_start")
-    x = m.select(
-        "minute_start",
-        "events",
-        F.avg("events").over(w.rowsBetween(-60, -1)).alias("hour_mean"),
-        F.count(F.lit(1)).over(w.rowsBetween(-60, -1)).alias("n_before"),
-    )
-    return x.filter((F.col("n_before") == 60) & (F.col("hour_mean") > 0) & (F.col("events") > 2 * F.col("hour_mean"))).select(
-        "minute_start", "events", "hour_mean"
-    )
+    rows = with_hour_mean(minute_counts(log))
+    return rows.where((F.col("hour_mean") > 0) & (F.col("events") > 2 * F.col("hour_mean"))).select("minute_start", "events", "hour_mean")
 
 
 def silent_gaps(log: DataFrame, min_gap_s: float = 600.0) -> DataFrame:

@@ -86,7 +86,7 @@ def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     A very popular term is aggregated on the map side first, so its sketch,
     not its rows, crosses the shuffle.
     """
-    d = latest_delivery(Tables(spark, data_dir).deposited_events)
+    d = latest_delivery(Tables(spark, data_dir).deposited_events, columns=["term_id", "receiver"])
     d = d.filter(C.account_valid("receiver"))
     return d.groupBy(C.normalize_term("term_id").alias("term_id")).agg(
         F.approx_count_distinct(C.account_key("receiver"), 0.01).cast("double").alias("holders")
@@ -94,12 +94,13 @@ def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_recording(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.recorded_series(_log(spark, data_dir), _samples(spark, data_dir))
+    """Every recorded signal of the writers, their events and their databases."""
+    samples = _samples(spark, data_dir).unionByName(Tables(spark, data_dir).database_samples)
+    return A.recorded_series(_log(spark, data_dir), samples)
 
 
 def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = A.recorded_series(_log(spark, data_dir), _samples(spark, data_dir))
-    return A.sustained_alerts(series, Tables(spark, data_dir).alert_rules)
+    return A.sustained_alerts(telemetry_recording(spark, data_dir), Tables(spark, data_dir).alert_rules)
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
