@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.letters import groups_by_size
-from ledgerloom.llm.stored import documents
+from ledgerloom.llm.stored import documents, whole_id, with_null_ids
 
 #: How byte-level vocabularies cut text before merging: contractions, words, numbers, other signs, white space.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -192,8 +192,8 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
             ids = [coder.encode(t) for t in frame["text"]]
             yield frame[["doc_id"]].assign(ids=ids, decoded=[coder.decode(i) for i in ids])
 
-    narrow = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return narrow.mapInPandas(run, "doc_id long, ids array<int>, decoded string")
+    narrow = docs.select(whole_id(), F.coalesce("text", F.lit("")).alias("text"))
+    return with_null_ids(narrow.mapInPandas(run, "doc_id long, ids array<int>, decoded string"))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -209,8 +209,8 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             yield out.assign(doc_id=frame["doc_id"].array)[["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]]
 
-    narrow = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return narrow.mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    narrow = docs.select(whole_id(), F.coalesce("text", F.lit("")).alias("text"))
+    return with_null_ids(narrow.mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
 
 
 def token_digests_of_documents(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.components import components
 from ledgerloom.llm.letters import groups_by_size
 from ledgerloom.llm.shingles import BASE, counted, mixed, similarities
-from ledgerloom.llm.stored import NO_ID, documents, stored
+from ledgerloom.llm.stored import NO_ID, documents, stored, whole_id, with_null_ids
 
 SIMILARITY = 0.8
 #: Signature coordinates (a power of two) and how many make a band: at similarity 0.8, one pair in 5,000 shares no band.
@@ -86,7 +86,8 @@ def signed(docs: DataFrame) -> DataFrame:
             yield frame.assign(bands=found)
 
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text")).mapInPandas(run, "doc_id long, key long, bands array<long>")
+    rows = docs.select(whole_id(), F.xxhash64(text).alias("key"), text.alias("text"))
+    return with_null_ids(rows.mapInPandas(run, "doc_id long, key long, bands array<long>"))
 
 
 def with_firsts(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.stored import documents
+from ledgerloom.llm.stored import documents, whole_id, with_null_ids
 
 #: Room of a bin in characters, about 2,000 tokens.
 CAPACITY = 8192
@@ -69,7 +69,7 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = N
     so that one large source or cluster spreads over all tasks.
     """
     length = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), (same_text() if cluster is None else cluster).alias("cluster"), length.alias("n"))
+    rows = docs.select(whole_id(), F.col("source").cast("string").alias("source"), (same_text() if cluster is None else cluster).alias("cluster"), length.alias("n"))
     last = F.greatest(F.ceil(F.col("n") / capacity) - 1, F.lit(0))
     pieces = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
     pieces = pieces.select("doc_id", "source", "cluster", "piece", (F.col("piece") * capacity).alias("start"), F.least(F.lit(capacity), F.col("n") - F.col("piece") * capacity).alias("size"))
@@ -89,7 +89,7 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = N
 
     mixed = pieces.withColumn("mix", F.xxhash64("doc_id", "piece", "cluster"))
     ordered = mixed.repartition("mix").sortWithinPartitions("mix", "doc_id", "piece", "source")
-    return ordered.mapInPandas(run, "doc_id long, piece long, start long, size long, bin_id long, offset long")
+    return with_null_ids(ordered.mapInPandas(run, "doc_id long, piece long, start long, size long, bin_id long, offset long"))
 
 
 def regrouped(frames: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:

@@ -30,6 +30,8 @@ SHORTEST = 12
 #: Any two numbers have a shift below CYCLE that takes both, modulo CYCLE, into the cover.
 CYCLE = 31
 COVER = (1, 5, 11, 24, 25, 27)
+#: Bytes of text whose runs are searched together.
+BYTES_AT_ONCE = 4_000_000
 
 
 @cache
@@ -191,7 +193,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
+        for part in parts(batches, BYTES_AT_ONCE):
             number: defaultdict[bytes, int] = defaultdict(count().__next__)
             words = [t.split() for t in raw(part.column(0))]
             text, start, length, period = runs_in([np.fromiter(map(number.__getitem__, w), np.int64, len(w)) for w in words])

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.stored import documents, stored
+from ledgerloom.llm.stored import documents, stored, whole_id, with_null_ids
 
 #: Named kinds in their order, with the least length that counts and the group that holds the value.
 KINDS = ("assign", "access", "hex", "owned")
@@ -64,9 +64,9 @@ def find_candidates(docs: DataFrame, repository: Column, owner: Column) -> DataF
             yield frame.assign(spans=spans)
 
     narrow = docs.select(
-        "doc_id", repository.cast("string").alias("repository"), owner.cast("string").alias("owner"), F.coalesce("text", F.lit("")).alias("text")
+        whole_id(), repository.cast("string").alias("repository"), owner.cast("string").alias("owner"), F.coalesce("text", F.lit("")).alias("text")
     )
-    found = narrow.mapInPandas(run, f"doc_id long, repository string, owner string, spans array<{SPAN}>")
+    found = with_null_ids(narrow.mapInPandas(run, f"doc_id long, repository string, owner string, spans array<{SPAN}>"))
     return found.select(F.monotonically_increasing_id().alias("row"), "*")
 
 

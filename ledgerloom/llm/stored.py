@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.session import work_dir
 from ledgerloom.sources.tables import read_table
@@ -12,6 +13,16 @@ from ledgerloom.sources.tables import read_table
 NO_ID = -(2**63)
 
 
+def whole_id() -> Column:
+    """``doc_id`` for use in pandas, which would turn a column with a null into inexact floats."""
+    return F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")
+
+
+def with_null_ids(df: DataFrame) -> DataFrame:
+    """Rows that came from pandas, their missing ids null again."""
+    return df.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, written once to a new shared folder and read back.
 

@@ -63,6 +63,23 @@ def test_every_row_has_a_result(spark, odd, name):
     assert ROWS_KEPT[name](spark, odd.limit(0)).count() == 0
 
 
+def test_ids_stay_exact_beside_a_null_id(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3, -5]
+    docs = spark.createDataFrame([(i, sentence(n, 30), "en", f"s{n}", 1, "k", 7) for n, i in enumerate(ids)], COLUMNS).coalesce(1)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    results = [
+        packing.packed(docs),
+        secret_scan.scan(docs),
+        near_duplicates.classified(docs),
+        near_duplicates.one_per_class(docs),
+        byte_pairs.token_digests(docs, vocabulary),
+        byte_pairs.encoded(docs, vocabulary),
+    ]
+    for result in results:
+        assert {r.doc_id for r in result.collect()} == set(ids)
+
+
 def test_byte_pairs_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
