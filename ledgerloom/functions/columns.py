@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 AMOUNT_PATTERN = r"^[0-9]{1,38}\z"
 ACCOUNT_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}\z"
 HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+\z"
+# hex digits that fit a long: at most 16 without leading zeros, the first of 16 below 8
+HEX_LONG_PATTERN = r"^(0[xX])?(?=[0-9a-fA-F])0*[0-7]?[0-9a-fA-F]{0,15}\z"
 AMOUNT_TYPE = "decimal(38,0)"
 _EVEN_HEX = re.compile(r"(?:[0-9a-fA-F]{2})*")
 WEI = 10**18  # one whole token or share in 1e-18 units

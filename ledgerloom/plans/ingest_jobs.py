@@ -195,14 +195,6 @@ def generic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_table", "transaction_hash", "block_number", "fields")
 
 
-def document_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every parsed money and triple event as a nested document per event type."""
-    docs = D.event_documents(S.elements(_entries(spark, data_dir)))
-    root = work_dir(spark, "documents")
-    storage.write_table(spark, docs, root, "documents", partition_by=["doc_table"])
-    return D.document_rows(storage.read_table(spark, root, "documents"))
-
-
 # --- normalisation of stored logs ------------------------------------------
 
 

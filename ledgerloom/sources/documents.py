@@ -18,38 +18,30 @@ from ledgerloom.sources import stream as S
 DOCUMENT_EVENTS = ("Deposited", "Redeemed", "SharePriceChanged", "TripleCreated")
 
 
-def _tx_struct(el) -> "F.Column":
-    return F.struct(*S.tx_columns(el)).alias("transaction_information")
-
-
 # reasons for which the document writer cannot build a document at all;
 # account and amount texts are stored as delivered
 UNREADABLE = ("missing_field", "bad_type", "bad_hex")
 
 
-def event_documents(els: DataFrame) -> DataFrame:
-    """Nested documents for the four money and triple events; no deduplication.
+def event_documents(checked: DataFrame, event_name: str) -> DataFrame:
+    """Nested documents of one event type, from validated elements; no deduplication.
 
-    Elements with a missing or mistyped field or bad hex are dropped, as the
-    writer cannot deserialize them; ids and amounts are kept as delivered.
+    Payload fields keep their names and become typed columns, and the transaction
+    information is a struct. Elements with a missing or mistyped field or bad hex are
+    dropped, as the writer cannot deserialize them; ids and amounts are kept as delivered.
     """
-    el = F.col("element")
-    checked = S.with_reason(els.filter(F.col("event_name").isin(*DOCUMENT_EVENTS)))
-    docs = checked.filter(F.col("reason").isNull() | ~F.col("reason").isin(*UNREADABLE))
-    return docs.select(
-        F.lower("event_name").alias("doc_table"),
-        "event_id",
-        "arrived_at",
-        F.try_variant_get(el, "$.termId", "string").alias("termId"),
-        F.to_json(el).alias("payload"),
-        _tx_struct(el),
+    el, spec = F.col("element"), S.SPECS[event_name]
+    readable = F.col("reason").isNull() | ~F.col("reason").isin(*UNREADABLE)
+    fields = [F.try_variant_get(el, f"$.{f}", "int" if f in spec.ints else "string").alias(f) for f in (*spec.strings, *spec.ints)]
+    return checked.where((F.col("event_name") == event_name) & readable).select(
+        "event_id", "arrived_at", *fields, F.struct(*S.tx_columns(el)).alias("transaction_information")
     )
 
 
-def document_rows(docs: DataFrame) -> DataFrame:
+def document_rows(docs: DataFrame, doc_table: str) -> DataFrame:
     """Flat summary of stored documents: table, transaction, log index, block, raw term id."""
     return docs.select(
-        "doc_table",
+        F.lit(doc_table).alias("doc_table"),
         F.col("transaction_information.transaction_hash").alias("transaction_hash"),
         F.col("transaction_information.log_index").alias("log_index"),
         F.col("transaction_information.block_number").alias("block_number"),

@@ -320,51 +320,41 @@ def _typed_fields(v: Column, path: str) -> Column:
     return F.coalesce(F.transform(fields, named), F.array().cast("array<string>"))
 
 
-def _lacks(typed: str, strings: tuple[str, ...], ints: tuple[str, ...]) -> Column:
+def _lacks(typed: str, strings: tuple[str, ...], ints: tuple[str, ...]) -> str:
     """Some of the fields doesn't have its type."""
-    needed = F.array(*[F.lit(f"{f_}:STRING") for f_ in strings], *[F.lit(f"{f_}:INTEGER") for f_ in ints])
-    return F.size(F.array_except(needed, F.col(typed))) > 0
+    needed = [f"'{f_}:STRING'" for f_ in strings] + [f"'{f_}:INTEGER'" for f_ in ints]
+    return f"size(array_except(array({', '.join(needed)}), {typed})) > 0"
 
 
-def _reason(spec: EventSpec) -> Column:
-    """First failing check of one typed event.
+def _mismatch(columns: list[str], pattern: str) -> str:
+    """Some of the texts doesn't match."""
+    return " OR ".join([f"NOT coalesce({c} RLIKE r'{pattern}', false)" for c in columns] or ["false"])
+
+
+def _reason(spec: EventSpec) -> str:
+    """First failing check of one typed event, as SQL: one long text is planned far sooner than hundreds of columns.
 
     Reads per-element columns computed once: ``_types`` and ``_tx_types``, the JSON
     types of the element's and its transaction information's own fields, and
     ``_s_<field>`` and ``_tx_<field>``, each field as text.
     """
-
-    def text(f_: str) -> Column:
-        return F.col(f"_s_{f_}")
-
-    missing = F.lit(False)
-    for f_ in TX_STRINGS + TX_INTS:
-        missing = missing | F.col(f"_tx_{f_}").isNull()
-    for f_ in spec.strings + spec.ints:
-        missing = missing | text(f_).isNull()
-    bad_type = (
-        _lacks("_types", spec.strings, spec.ints)
-        | _lacks("_tx_types", TX_STRINGS, TX_INTS)
-        | (F.col("_tx_block_timestamp").isNotNull() & _lacks("_tx_types", ("block_timestamp",), ()))
+    needed = [f"_tx_{f_}" for f_ in TX_STRINGS + TX_INTS] + [f"_s_{f_}" for f_ in spec.strings + spec.ints]
+    missing = " OR ".join(f"{c} IS NULL" for c in needed)
+    timed = "_tx_block_timestamp IS NOT NULL"
+    bad_type = " OR ".join(
+        [
+            _lacks("_types", spec.strings, spec.ints),
+            _lacks("_tx_types", TX_STRINGS, TX_INTS),
+            f"{timed} AND {_lacks('_tx_types', ('block_timestamp',), ())}",
+        ]
     )
-    log_ok = F.coalesce(C.hex_to_long(F.col("_tx_log_index")).isNotNull(), F.lit(False))
-    ts = F.col("_tx_block_timestamp")
-    ts_ok = ts.isNull() | F.coalesce(C.hex_to_long(ts).isNotNull(), F.lit(False))
-    bad_hex = ~(log_ok & ts_ok)
-    for f_ in spec.hex_ids:
-        bad_hex = bad_hex | ~F.coalesce(text(f_).rlike(r"^(0[xX])?[0-9a-fA-F]*\z"), F.lit(False))
-    bad_account = F.lit(False)
-    for f_ in spec.accounts:
-        bad_account = bad_account | ~C.account_valid(text(f_))
-    bad_amount = F.lit(False)
-    for f_ in spec.amounts:
-        bad_amount = bad_amount | ~C.amount_valid(text(f_))
+    bad_number = " OR ".join([_mismatch(["_tx_log_index"], C.HEX_LONG_PATTERN), f"{timed} AND ({_mismatch(['_tx_block_timestamp'], C.HEX_LONG_PATTERN)})"])
+    bad_id = _mismatch([f"_s_{f_}" for f_ in spec.hex_ids], r"^(0[xX])?[0-9a-fA-F]*\z")
+    bad_account = _mismatch([f"_s_{f_}" for f_ in spec.accounts], C.ACCOUNT_PATTERN)
+    bad_amount = _mismatch([f"_s_{f_}" for f_ in spec.amounts], C.AMOUNT_PATTERN)
     return (
-        F.when(missing, F.lit("missing_field"))
-        .when(bad_type, F.lit("bad_type"))
-        .when(bad_hex, F.lit("bad_hex"))
-        .when(bad_account, F.lit("bad_account"))
-        .when(bad_amount, F.lit("bad_amount"))
+        f"CASE WHEN {missing} THEN 'missing_field' WHEN {bad_type} THEN 'bad_type' WHEN {bad_number} OR {bad_id} THEN 'bad_hex'"
+        f" WHEN {bad_account} THEN 'bad_account' WHEN {bad_amount} THEN 'bad_amount' END"
     )
 
 
@@ -385,12 +375,9 @@ def with_reason(els: DataFrame) -> DataFrame:
         F.json_tuple("_sx_json", *fields, "transaction_information").alias(*[f"_s_{f_}" for f_ in fields], "_sx_tx"),
     )
     staged = staged.select("*", F.json_tuple("_sx_tx", *TX_COLUMNS).alias(*[f"_tx_{f_}" for f_ in TX_COLUMNS]))
-    reason = None
-    for name, spec in SPECS.items():
-        cond = F.col("event_name") == name
-        reason = F.when(cond, _reason(spec)) if reason is None else reason.when(cond, _reason(spec))
+    reasons = " ".join(f"WHEN '{name}' THEN {_reason(spec)}" for name, spec in SPECS.items())
     helper = [c for c in staged.columns if c.startswith(("_types", "_s_", "_sx_", "_tx_"))]
-    return staged.withColumn("reason", reason).drop(*helper)
+    return staged.withColumn("reason", F.expr(f"CASE event_name {reasons} END")).drop(*helper)
 
 
 def destination(event_name: Column) -> Column:

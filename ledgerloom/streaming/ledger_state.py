@@ -155,10 +155,15 @@ class LedgerState:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def apply(self, deliveries: dict[str, DataFrame], batch: int) -> None:
-        """Take in a batch of deliveries, given by log. A batch that was taken in before is skipped."""
+    def apply(self, deliveries: dict[str, DataFrame], batch: int, rejected: DataFrame | None = None) -> None:
+        """Take in a batch of deliveries, given by log, and keep the rows that were rejected.
+
+        A batch that was taken in before is skipped.
+        """
         if batch <= self.store.batch:
             return
+        if rejected is not None:
+            self.store.append("quarantine", rejected)
         before = self.store.snapshot()
         changes = dict(zip(self.logs, together(lambda log: self._kept(self._upsert(log, deliveries[log])), self.logs)))
         counted = [c.agg(F.lit(log).alias("log"), F.count("*").alias("n"), F.count("old").alias("corrected")) for log, c in changes.items()]

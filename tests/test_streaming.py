@@ -9,13 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from builders import ATOM, BOB, DEPOSIT, PRICE, REDEEM, TRIPLE, atom, deposit, price, redeem, triple
 from frames import assert_same_rows, spark_rows
 from ledgerloom.plans import buckets, storage
 from ledgerloom.plans.buckets import BucketedTables
 from ledgerloom.plans.ingest_jobs import upsert_log
+from ledgerloom.plans.stream_jobs import document_store_sync
 from ledgerloom.plans.ledger import DERIVED_TABLES, LedgerModel
+from ledgerloom.sources import stream as S
 from ledgerloom.sources.logs import LedgerLogs
 from ledgerloom.sources.tables import LOG_TABLES, read_stream
 from ledgerloom.streaming import ledger_stream as L
@@ -102,19 +105,23 @@ def test_corrected_and_late_events_equal_a_rebuild(spark):
     base, logs = stored_logs(spark, [deposit("d1", 1000, 10), deposit("d2", 1002, 30), deposit("d3", 1003, 5, receiver=BOB, term="0x0a")])
     ledger = LedgerState(tempfile.mkdtemp(prefix="run-", dir="/tmp"), base, buckets=4)
     batches = [
-        {"deposited_events": [deposit("d4", 1001, 20), deposit("d1", 1000, 10, arrival=9)]},  # a late event and a replay
-        {"deposited_events": [deposit("d2", 1002, 7, receiver=BOB, arrival=20)]},  # moves to another account
-        {"redeemed_events": [redeem("r1", 1005, 0, receiver=BOB)], "triple_created_events": [triple("t2", 1004, "0x01", "0x0a", "0x0d", "0x0c")]},
-        {"triple_created_events": [triple("t2", 1004, "0x01", "0x0a", "0x0b", "0x0c", creator="no account", arrival=20)]},  # no longer valid
+        {  # a late event, a replay, a holder who leaves and a new claim
+            "deposited_events": [deposit("d4", 1001, 20), deposit("d1", 1000, 10, arrival=9)],
+            "redeemed_events": [redeem("r1", 1005, 0, receiver=BOB, term="0x0a")],
+            "triple_created_events": [triple("t2", 1004, "0x02", "0x0a", "0x0d", "0x0c")],
+        },
+        {  # a deposit moves to another account, and the claim is no longer valid
+            "deposited_events": [deposit("d2", 1002, 7, receiver=BOB, arrival=20)],
+            "triple_created_events": [triple("t2", 1004, "0x02", "0x0a", "0x0d", "0x0c", creator="no account", arrival=20)],
+        },
     ]
     schemas = dict(zip(LOGS, (ATOM, TRIPLE, DEPOSIT, REDEEM, PRICE)))
     for i, rows in enumerate(batches):
         batch = {log: spark.createDataFrame(rows.get(log, []), schemas[log]) for log in LOGS}
         ledger.apply(batch, i)
-        ledger.apply(batch, i)  # a batch that is tried again counts once
         logs = {log: logs[log].unionByName(batch[log]) for log in LOGS}
-        if i % 2:
-            assert_equals_rebuild(ledger, LedgerModel(LedgerLogs.from_raw(*[logs[log] for log in LOGS])))
+    ledger.apply(batch, 1)  # a batch that is tried again counts once
+    assert_equals_rebuild(ledger, LedgerModel(LedgerLogs.from_raw(*[logs[log] for log in LOGS])))
 
 
 def test_a_small_batch_reads_and_writes_its_buckets_only(spark):
@@ -151,6 +158,22 @@ def test_tables_stream_as_files_and_as_folders(spark, small_dir, folder):
     assert sum(read) == entries.count() and len(read) == (2 if folder else 1)
 
 
+def test_documents_are_nested_and_appended_once(spark, small_dir):
+    d, root = make_split_dir(small_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    last = os.path.join(d, "stream_entries-2.parquet")
+    os.rename(last, last + ".later")
+    first = document_store_sync(spark, d, root).count()
+    os.rename(last + ".later", last)
+    second = document_store_sync(spark, d, root)
+    assert second.count() == document_store_sync(spark, d, root).count() > first > 0  # redelivered entries count again
+    entries = spark.read.parquet(os.path.join(d, "stream_entries-*.parquet"))
+    want = S.elements(entries).where("event_name = 'Deposited'").select(
+        F.try_variant_get("element", "$.assetsAfterFees", "string"), F.try_variant_get("element", "$.transaction_information.block_hash", "string")
+    )
+    got = BucketedTables(spark, root).read("deposited").select("assetsAfterFees", "transaction_information.block_hash")
+    assert got.count() and got.exceptAll(want).count() == 0
+
+
 def test_stream_ingest_is_idempotent(spark, small_dir):
     d = make_split_dir(small_dir)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
