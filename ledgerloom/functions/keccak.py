@@ -104,7 +104,7 @@ def _sponge(messages: list[bytes], pad: int) -> list[bytes]:
         digest = np.stack(lanes[:4], axis=1).astype("<u8").view(np.uint8).reshape(len(idx), 32)
         for row, i in enumerate(idx):
             out[i] = digest[row].tobytes()
-    return out  # type: ignore[return-value]
+    return out
 
 
 def keccak256_many(messages: list[bytes]) -> list[bytes]:
