@@ -5,19 +5,25 @@ random times and for random signature coordinates. A document sees the darts in
 its own regions and keeps the earliest for each coordinate. Two documents then
 agree in a coordinate as often as their weighted similarity says, and only a few
 hundred darts a document are ever looked at. Coordinates are banded; documents
-that share a band are compared exactly with the band's first document. Where this
-leaves a band with several classes, its documents are also compared with all others
-that share one of their rarest shingles, which every similar pair does.
+that share a band are compared exactly with one of them, another in each band. Where
+this leaves a band with several classes, its documents are also compared with all
+others that share one of their rarest shingles, which every similar pair does.
+
+A short sketch of each document's shingles tells how many at least are in only one
+of two documents. It rules out most pairs before their texts are fetched, and never
+a similar one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
@@ -34,15 +40,16 @@ CHARS_AT_ONCE = 2_000_000
 PAIRS_AT_ONCE = 200
 #: Counters that tell rare shingles from common ones; shingles share them by hash.
 COUNTERS = 1 << 20
+#: Bits in a sketch, a power of two: each says whether an odd number of shingles falls on it.
+SKETCH_BITS = 512
 #: Keeps rounding from dropping a pair of just the least similarity.
 ROUNDING = 1e-6
 
 
-def signatures(texts: list[str]) -> np.ndarray:
-    """A row of COORDINATES dart hashes per text; texts without words get zeros."""
-    elements, text = counted(texts)
-    result = np.zeros((len(texts), COORDINATES), np.uint64)
-    weight = np.bincount(text, minlength=len(texts))
+def signatures(elements: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """A row of COORDINATES dart hashes for each of n texts, given by their shingles; texts without words get zeros."""
+    result = np.zeros((n, COORDINATES), np.uint64)
+    weight = np.bincount(text, minlength=n)
     # so many darts leave a coordinate empty once in some hundred; such texts wait twice as long
     wait = (math.log(COORDINATES) + 2) * COORDINATES / np.maximum(weight, 1)
     open_texts = weight > 0
@@ -62,51 +69,90 @@ def signatures(texts: list[str]) -> np.ndarray:
         order = np.lexsort((times, slot))
         slots, first = np.unique(slot[order], return_index=True)
         result.reshape(-1)[slots] = named[order][first]
-        filled = np.bincount(slots // COORDINATES, minlength=len(texts))
+        filled = np.bincount(slots // COORDINATES, minlength=n)
         open_texts &= filled < COORDINATES
         wait = wait * 2
     return result
 
 
-def bands(texts: list[str]) -> list[np.ndarray]:
-    """Each text's band hashes; none for a text without words."""
-    signed = signatures(texts)
-    total = np.zeros((len(texts), COORDINATES // ROWS), np.uint64) + np.arange(COORDINATES // ROWS, dtype=np.uint64)
+def bands(signed: np.ndarray) -> np.ndarray:
+    """The band hashes of each row of dart hashes."""
+    total = np.zeros((len(signed), COORDINATES // ROWS), np.uint64) + np.arange(COORDINATES // ROWS, dtype=np.uint64)
     for k in range(ROWS):
         total = mixed(total * BASE + signed[:, k::ROWS])
-    return [row if used else row[:0] for row, used in zip(total.view(np.int64), signed.any(1))]
+    return total.view(np.int64)
+
+
+def sketches(elements: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """A row of SKETCH_BITS bits, in numbers of 64, for each of n texts.
+
+    Shingles that two texts share cancel out between their sketches, so that these
+    differ in no more bits than there are shingles in only one of the texts.
+    """
+    bit = (elements >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(text * SKETCH_BITS + bit, minlength=n * SKETCH_BITS).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(n, SKETCH_BITS), axis=1).view(np.int64)
+
+
+def described(texts: list[str]) -> pd.DataFrame:
+    """Each text's number of shingles, sketch and band hashes; no bands for a text without words."""
+    elements, text = counted(texts)
+    n = len(texts)
+    size = np.bincount(text, minlength=n)
+    found = bands(signatures(elements, text, n))
+    return pd.DataFrame({"size": size, "sketch": list(sketches(elements, text, n)), "bands": [b if k else b[:0] for b, k in zip(found, size)]})
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """One narrow row per document: doc_id, key (a hash of the text), bands."""
+    """One narrow row per document: doc_id, key (a hash of the text), size, sketch, bands."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [b for texts in groups_by_size(frame.pop("text"), CHARS_AT_ONCE) for b in bands(texts)]
-            yield frame.assign(bands=found)
+            done = 0
+            for texts in groups_by_size(frame.pop("text"), CHARS_AT_ONCE):
+                ids = frame.iloc[done : done + len(texts)].reset_index(drop=True)
+                yield pd.concat([ids, described(texts)], axis=1)
+                done += len(texts)
 
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(whole_id(), F.xxhash64(text).alias("key"), text.alias("text"))
-    return with_null_ids(rows.mapInPandas(run, "doc_id long, key long, bands array<long>"))
+    return with_null_ids(rows.mapInPandas(run, "doc_id long, key long, size int, sketch array<long>, bands array<long>"))
 
 
 def with_firsts(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of text keys: in each band, all texts with the one of least key.
+    """Pairs (a, b) of text keys: in each band, all texts with one of them.
 
-    A group of any size gives only as many pairs as it has texts.
+    A group of any size gives only as many pairs as it has texts. Every band orders
+    the keys anew, so that a group meets as many different members as it has bands.
     """
     buckets = rows.select("key", F.explode("bands").alias("band")).distinct()
-    firsts = buckets.groupBy("band").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return buckets.join(firsts, "band").where("key <> a").select("a", F.col("key").alias("b")).distinct()
+    place = F.col("key").bitwiseXOR(F.col("band"))
+    firsts = buckets.groupBy("band").agg(F.min(place).alias("place"), F.count("*").alias("n")).where("n > 1")
+    firsts = firsts.select("band", F.col("place").bitwiseXOR(F.col("band")).alias("first"))
+    pairs = buckets.join(firsts, "band").where("key <> first")
+    return pairs.select(F.least("key", "first").alias("a"), F.greatest("key", "first").alias("b")).distinct()
+
+
+def may_be_similar(similarity: float) -> Column:
+    """False where the sketches of a and b differ in more bits than two similar texts have shingles of their own."""
+    words = (F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    return reduce(add, words) * (1 + similarity) <= (F.col("size_a") + F.col("size_b")) * (1 - similarity) + ROUNDING
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Each different text once: key, text."""
+def with_room(pairs: DataFrame, keys: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) without those that the sketches in ``keys`` rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(keys.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.where(may_be_similar(similarity)).select("a", "b")
+
+
+def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The text of each of the keys: key, text."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.xxhash64(text).alias("key"), text.alias("text")).dropDuplicates(["key"])
+    return docs.select(F.xxhash64(text).alias("key"), text.alias("text")).join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
-def links(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def links(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those of the pairs (a, b) of text keys whose texts are similar enough."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +162,9 @@ def links(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) ->
                 alike = similarities(part["text_a"].tolist(), part["text_b"].tolist()) >= similarity
                 yield part.loc[alike, ["a", "b"]]
 
-    with_b = stored(pairs, "candidate-pairs").join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    pairs = stored(pairs, "candidate-pairs")
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    with_b = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     with_both = with_b.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
 
@@ -176,8 +224,11 @@ def rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
     return texts.select("key", "root", "text").mapInPandas(run, "key long, root long, size int, rest int, element long")
 
 
-def across_classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of the texts (key, root, text) with different roots, among them all that are similar enough."""
+def across_classes(texts: DataFrame, keys: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of the texts (key, root, text) with different roots, among them all that are similar enough.
+
+    ``keys`` holds the texts' sketches.
+    """
     rare = stored(rarest_shingles(texts, similarity), "rare-shingles")
     # the shorter text of a pair must have the shared shingle even earlier
     early = F.col("rest") * (1 + similarity) >= 2 * similarity * F.col("size") - ROUNDING
@@ -185,24 +236,28 @@ def across_classes(texts: DataFrame, similarity: float) -> DataFrame:
     # a large class isn't paired with itself: its members only meet those of other classes
     largest = by_root.groupBy("element").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"), F.max("early").alias("early"))
     largest = largest.where("roots > 1 and early").select("element", "largest")
-    shared = stored(rare.join(largest, "element").withColumn("outside", F.col("root") != F.col("largest")).drop("largest"), "shared-shingles")
+    shared = rare.join(largest, "element").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
+    shared = stored(shared.join(keys.select("key", "sketch"), "key"), "shared-shingles")
     meets = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    short = shared.where(early).select("element", F.explode(meets).alias("outside"), *(F.col(c).alias(f"{c}_a") for c in ("key", "root", "size", "rest")))
-    both = short.join(shared, ["element", "outside"]).where("root_a <> root and size_a <= size")
-    both = both.where(F.least("rest_a", "rest") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size")) - ROUNDING)
-    return both.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct()
+    short = shared.where(early).select("element", F.explode(meets).alias("outside"), *(F.col(c).alias(f"{c}_a") for c in ("key", "root", "size", "rest", "sketch")))
+    long = shared.select("element", "outside", *(F.col(c).alias(f"{c}_b") for c in ("key", "root", "size", "rest", "sketch")))
+    both = short.join(long, ["element", "outside"]).where("root_a <> root_b and size_a <= size_b")
+    both = both.where(F.least("rest_a", "rest_b") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")) - ROUNDING)
+    both = both.where(may_be_similar(similarity))
+    return both.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
 
 
 def roots_of(docs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """For every text key that is linked to another, the least key of its class: node, root."""
-    roots = components(links(texts_of(docs), with_firsts(rows), similarity))
-    keys = rows.select("key", "bands").dropDuplicates(["key"]).join(roots.withColumnRenamed("node", "key"), "key", "left")
-    buckets = keys.select("key", F.coalesce("root", "key").alias("root"), F.explode("bands").alias("band"))
+    keys = stored(rows.select("key", "size", "sketch", "bands").dropDuplicates(["key"]), "text-keys")
+    roots = components(links(docs, with_room(with_firsts(keys), keys, similarity), similarity))
+    buckets = keys.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    buckets = buckets.select("key", F.coalesce("root", "key").alias("root"), F.explode("bands").alias("band"))
     divided = buckets.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     unsettled = stored(buckets.join(divided, "band").select("key", "root").distinct(), "unsettled-keys")
     texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"), "text").join(unsettled, "key").dropDuplicates(["key"])
     texts = stored(texts, "unsettled-texts")
-    return components(links(texts, across_classes(texts, similarity), similarity).union(roots))
+    return components(links(texts, across_classes(texts, keys, similarity), similarity).union(roots))
 
 
 def classified(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

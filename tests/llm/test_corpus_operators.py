@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import byte_pairs, fingerprints, languages, near_duplicates, packing, private_data, quality, repeated_lines, secret_scan, toxicity
+from ledgerloom.llm.shingles import counted, similarities
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, key string, row long"
 WORDS = "river stone garden window market letter winter summer bridge candle forest engine silver paper copper meadow harbour lantern".split()
@@ -199,3 +200,32 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     docs = documents(spark, sf_dir)
     rows = languages.identified(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert rows.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
+def test_one_large_group_of_near_copies_loses_no_link(spark):
+    """Every text shares most of a template; the classes are those of comparing all pairs."""
+    base = sentence(3, 90).split()
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for k in range(i % 4):
+            words[(i * 13 + k * 29) % 90] = f"edit{i % 17}"
+        texts.append(" ".join(words))
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        alike = similarities([texts[i]] * i, texts[:i]) >= near_duplicates.SIMILARITY
+        for j in alike.nonzero()[0]:
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    found = {r.doc_id: r.class_id for r in near_duplicates.classified(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == root
+
+
+def test_sketches_differ_in_no_more_bits_than_texts_in_shingles():
+    texts = [sentence(i % 5, 30 + 7 * i) for i in range(40)] + [""]
+    elements, text = counted(texts)
+    sketches = near_duplicates.sketches(elements, text, len(texts))
+    sets = [set(elements[text == i].tolist()) for i in range(len(texts))]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert sum(int(x).bit_count() for x in (sketches[i] ^ sketches[j]).view("uint64")) <= len(a ^ b)
