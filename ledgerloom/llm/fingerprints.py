@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.stored import NO_ID, documents, stored
 
-#: A paragraph: a line with its line break. A leaf: a clause with the marks and spaces after it.
+#: A paragraph: a line with its line break.
 PARAGRAPH = r"[^\n]*+\n|[^\n]++"
-CLAUSE = r"[^.,;:!?|\n]++[.,;:!?|\s]*+|[.,;:!?|\s]++"
+#: A leaf: a clause with the marks and spaces after it. A clause of over 64 characters also ends
+#: after a word in e, n or s or after a frequent Chinese or Japanese particle, so that the text
+#: itself decides where, and an edit moves only the ends near it; without any, after 256 characters.
+MARKS = ".,;:!?|。，、；：！？"
+CLAUSE = rf"(?:[^{MARKS}\n]{{64,256}}?(?:[ens]\x20|[的是了在のはをに])|[^{MARKS}\n]{{1,256}}+)[{MARKS}\s]*+|[{MARKS}\s]++"
 #: Paragraphs in a section.
 SECTION = 8
-#: Document ids in a window task when neighbours are looked up.
-BLOCK = 4096
 
 
 def hash_hex(hashes: Column) -> Column:
@@ -60,19 +62,69 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     return with_tree(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "").drop("text")
 
 
+def hashes_by_level(text: Column) -> Column:
+    """The text's paragraphs in sections: array of (hash, paragraphs: array of (hash, leaves: array of (hash, size)))."""
+    leaves = F.transform(
+        F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)),
+        lambda p: F.transform(F.regexp_extract_all(p, F.lit(CLAUSE), F.lit(0)), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("size"))),
+    )
+    paragraphs = F.transform(leaves, lambda x: F.struct(hash_hex(x["hash"]).alias("hash"), x.alias("leaves")))
+    return F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(leaves)), lambda i: (i % SECTION == 0) & (i < F.size(leaves))),
+        lambda i: F.struct(hash_hex(F.slice(paragraphs, i + 1, SECTION)["hash"]).alias("hash"), F.slice(paragraphs, i + 1, SECTION).alias("paragraphs")),
+    )
+
+
+def edited_places(pairs: DataFrame) -> DataFrame:
+    """Where the texts ``before`` and ``after`` of each row (id, before, after) differ: id, section, paragraph, start, old, new.
+
+    Walks down both trees and goes on only below nodes with differing hashes. Each
+    row is one edited paragraph: from ``start``, a character of the paragraph, the
+    text ``old`` became ``new``, in whole leaves. Nodes are compared by their place,
+    so after an inserted or removed paragraph all later ones count as edited. Equal
+    texts give no row, and a null text counts as empty.
+    """
+    texts = pairs.select("id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("before", "after")))
+    trees = texts.select("id", *(hashes_by_level(F.col(c)).alias(c) for c in ("before", "after")))
+    sections = trees.select("id", F.posexplode(F.arrays_zip("before", "after")).alias("section", "s")).where(~F.col("s.before.hash").eqNullSafe(F.col("s.after.hash")))
+    below = F.arrays_zip(*(F.coalesce(F.col(f"s.{c}.paragraphs"), F.array()).alias(c) for c in ("before", "after")))
+    paragraphs = sections.select("id", "section", F.posexplode(below).alias("place", "p")).where(~F.col("p.before.hash").eqNullSafe(F.col("p.after.hash")))
+    old, new = (F.coalesce(F.col(f"p.{c}.leaves"), F.array()) for c in ("before", "after"))
+    found = paragraphs.select("id", "section", (F.col("section") * SECTION + F.col("place")).alias("paragraph"), old.alias("a"), new.alias("b"))
+
+    def equal_at_start(a: Column, b: Column) -> Column:
+        """How many leaves are equal before the first that differs."""
+        differs = F.transform(F.arrays_zip(a.alias("a"), b.alias("b")), lambda x: ~x["a"].eqNullSafe(x["b"]))
+        return F.coalesce(F.nullif(F.array_position(differs, True), F.lit(0)) - 1, F.size(differs)).cast("int")
+
+    found = found.withColumn("head", equal_at_start(F.col("a"), F.col("b")))
+    rest = [F.reverse(F.slice(c, F.col("head") + 1, F.size(c))) for c in ("a", "b")]
+    found = found.withColumn("tail", equal_at_start(*rest))
+
+    def size(leaves: Column) -> Column:
+        return F.aggregate(leaves, F.lit(0), lambda n, x: n + x["size"])
+
+    start = size(F.slice("a", 1, F.col("head")))
+    spans = [size(F.slice(c, F.col("head") + 1, F.size(c) - F.col("head") - F.col("tail"))).alias(n) for c, n in (("a", "n_old"), ("b", "n_new"))]
+    found = found.select("id", "section", "paragraph", start.alias("start"), *spans).join(texts, "id")
+    old, new = (F.get(F.regexp_extract_all(c, F.lit(PARAGRAPH), F.lit(0)), F.col("paragraph")) for c in ("before", "after"))
+    cut = [F.coalesce(F.substr(c, F.col("start") + 1, F.col(n)), F.lit("")).alias(name) for c, n, name in ((old, "n_old", "old"), (new, "n_new", "new"))]
+    return found.select("id", "section", "paragraph", "start", *cut)
+
+
 def next_keys(keys: DataFrame) -> DataFrame:
     """For each distinct (id, h), the one after it by descending id; the first follows the last.
 
-    Ids are dealt to blocks by value, so that no task sorts them all. Only one row
-    a block, its first key, is looked at together to join the blocks' ends.
+    Spark deals the keys to blocks of about equal size, whatever their values, so that
+    no task sorts them all. Only one row a block, its first key, is looked at together
+    to join the blocks' ends.
     """
-    low, high, n = keys.where(F.col("id") != NO_ID).agg(F.coalesce(F.min("id"), F.lit(0)), F.coalesce(F.max("id"), F.lit(0)), F.count("*")).first()
-    width = (high - low) // (n // BLOCK + 1) + 1
+    order = [F.col("id").desc(), F.col("h").desc()]
+    here = stored(keys.repartitionByRange(*order).withColumn("block", F.spark_partition_id()), "ordered-keys")
     key = F.struct(F.col("id").alias("next_id"), F.col("h").alias("next_h"))
-    here = keys.withColumn("block", F.when(F.col("id") == NO_ID, -1).otherwise(F.floor((F.col("id") - low) / width)).cast("long"))
-    inside = here.withColumn("inside", F.lead(key).over(Window.partitionBy("block").orderBy(F.col("id").desc(), F.col("h").desc())))
+    inside = here.withColumn("inside", F.lead(key).over(Window.partitionBy("block").orderBy(*order)))
     firsts = here.groupBy("block").agg(F.max(key).alias("first_key"))
-    blocks = Window.orderBy(F.col("block").desc())
+    blocks = Window.orderBy("block")
     whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     after = firsts.select("block", F.coalesce(F.lead("first_key").over(blocks), F.first("first_key").over(whole)).alias("beyond"))
     return inside.join(after, "block").select("id", "h", "n_chars", F.coalesce("inside", "beyond").alias("k")).select("id", "h", "n_chars", "k.*")

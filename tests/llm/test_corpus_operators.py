@@ -229,3 +229,32 @@ def test_sketches_differ_in_no_more_bits_than_texts_in_shingles():
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
             assert sum(int(x).bit_count() for x in (sketches[i] ^ sketches[j]).view("uint64")) <= len(a ^ b)
+
+
+def test_edits_are_located(spark):
+    paragraphs = [f"{sentence(i, 12)}. {sentence(i + 1, 9)}, then more." for i in range(20)]
+    edited = list(paragraphs)
+    edited[11] = edited[11].replace(", then more", ", then less")
+    before, after = "\n".join(paragraphs), "\n".join(edited)
+    pairs = spark.createDataFrame([(1, before, after), (2, before, before), (3, None, "new"), (4, "", None)], "id long, before string, after string")
+    rows = {r.id: r for r in fingerprints.edited_places(pairs).collect()}
+    assert set(rows) == {1, 3}
+    found = rows[1]
+    assert (found.section, found.paragraph, found.old.strip(), found.new.strip()) == (1, 11, "then more.", "then less.")
+    assert paragraphs[11][found.start :].startswith("then more")
+    assert (rows[3].start, rows[3].old, rows[3].new) == (0, "", "new")
+
+
+def test_texts_without_marks_are_like_their_edited_selves_for_any_ids(spark):
+    """Ids lie further apart than a long can count, and the next text is looked up by descending id."""
+    ids = [2**63 - 1, 5, -(2**63) + 1, 2**60 + 1, 2**60 + 3, None]
+    texts = [sentence(i, 400) for i in range(5)] + ["的一是不了人我在有他这为之大来以个中上们" * 60]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in fingerprints.compared_with_edits(docs).collect()}
+    order = sorted(range(6), key=lambda i: ids[i] if ids[i] is not None else -(2**63), reverse=True)
+    for place, i in enumerate(order):
+        text, beyond = texts[i], texts[order[(place + 1) % 6]]
+        cut = len(text) // 3
+        assert rows[ids[i]].edited_sha256 == hashlib.sha256((text[: len(text) - cut] + beyond[:cut]).encode()).hexdigest()
+        if ids[i] is not None:  # the last text repeats itself, so that it has few different leaves
+            assert 0.35 < rows[ids[i]].near_edited < 0.8
