@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates.
 
 E-mail addresses, phone, card and account numbers, network addresses and names
-after a title get a replacement of the same type, format and script. Every letter
+get a replacement of the same type, format and script. A name follows a title or
+starts with a known first name; its last word is then replaced in the whole text. Every letter
 or digit moves within its own class by a step that a secret key and the characters
 around it decide. The steps can be undone by who has the key, so different entities
 never share a surrogate, and one entity has the same surrogate in every document.
@@ -16,7 +17,19 @@ from ledgerloom.llm.stored import documents
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "госпожа")
+OTHER_TITLES = ("Dr", "Prof", "Doctor", "Professor", "Doktor", "Docteur", "доктор")
+
+#: First names by gender and script; a known name becomes another one of its list.
+FIRST_NAMES = (
+    ("James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Peter", "Paul", "Carlos", "Pierre", "Hans"),
+    ("Mary", "Anna", "Linda", "Susan", "Sarah", "Laura", "Julia", "Emma", "Maria", "Claire", "Sophie", "Carmen"),
+    ("Иван", "Пётр", "Алексей", "Дмитрий", "Сергей", "Николай"),
+    ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина"),
+)
+TITLES = "(?:" + "|".join(sorted(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES, key=len, reverse=True)) + ")"
+KNOWN = "(?:" + "|".join(name for names in FIRST_NAMES for name in names) + ")"
+NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 
 #: What counts as personal data, in order of precedence. No pattern has a capturing group or matches nothing.
 PATTERNS = {
@@ -24,22 +37,16 @@ PATTERNS = {
     "network": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
     r"|(?<![0-9A-Za-z+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
-    r"|(?<![0-9A-Za-z-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z-])",
+    r"|(?<![0-9A-Za-z-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z-])"
+    r"|(?<![0-9A-Za-z.,-])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9A-Za-z-])|(?<![0-9A-Za-z.,-])0[1-9][0-9]{1,3}[ /][0-9]{6,8}(?![0-9A-Za-z-])",
     "number": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
-    "name": r"(?<![\p{L}])(?:" + "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True)) + r")\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)*",
+    "name": rf"(?<!\p{{L}})(?:{TITLES}\.? (?:{TITLES}\.? )*{NAME}(?: {NAME})*|{KNOWN}(?: {NAME})+)",
 }
 ENTITY = "|".join(PATTERNS.values())
-#: Every entity has a digit, an @ or a title; texts without them are passed on as they are.
-HINT = "[0-9@]|" + "|".join(MALE_TITLES + FEMALE_TITLES)
+#: Every entity has a digit, an @, a title or a known first name; texts without them are passed on as they are.
+HINT = f"[0-9@]|{TITLES}|{KNOWN}"
 
-#: First names by gender and script; a known name becomes another one of its list.
-FIRST_NAMES = (
-    ("James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Peter", "Paul", "Carlos", "Pierre", "Hans"),
-    ("Mary", "Anna", "Linda", "Susan", "Sarah", "Laura", "Julia", "Emma", "Maria", "Claire", "Sophie", "Carmen"),
-    ("Иван", "Пётр", "Алексей", "Дмитрий", "Сергей", "Николай"),
-    ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина"),
-)
 #: Characters that replace each other: the surrogate keeps digits, vowels, consonants, case and script.
 CLASSES = (
     "0123456789",
@@ -93,13 +100,16 @@ def other_first_name(name: Column, key: str) -> Column:
         listed = F.array(*map(F.lit, names))
         place = F.array_position(listed, name)
         cases.append(F.when(place > 0, F.get(listed, F.pmod(place - 1 + step, F.lit(len(names))).cast("int"))))
-    return F.coalesce(*cases, scrambled(name, key))
+    # an unknown name that lands on a known one moves on, so that no two names meet there
+    known = [n for names in FIRST_NAMES for n in names]
+    moved_on = F.transform(F.array(scrambled(name, key)), lambda n: F.when(n.isin(known), scrambled(n, key)).otherwise(n))
+    return F.coalesce(*cases, F.get(moved_on, F.lit(0)))
 
 
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement of one entity; titles, domains and country codes of accounts stay."""
-    words = F.split(entity, " ", 3)
-    name = F.concat_ws(" ", F.get(words, F.lit(0)), other_first_name(F.get(words, F.lit(1)), key), scrambled(F.get(words, F.lit(2)), key))
+    titled = rf"^{TITLES}\.?$"
+    name = F.array_join(F.transform(F.split(entity, " "), lambda w: F.when(w.rlike(titled), w).otherwise(other_first_name(w, key))), " ")
     return (
         F.when(entity.contains("@"), F.concat(scrambled(F.substring_index(entity, "@", 1), key), F.lit("@"), F.substring_index(entity, "@", -1)))
         .when(entity.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), moved_octets(entity, key))
@@ -109,9 +119,17 @@ def surrogate(entity: Column, key: str) -> Column:
     )
 
 
+def pattern(text: Column) -> Column:
+    """What to look for in a text: all patterns, and the last word of each name in it wherever it stands."""
+    names = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+    last = F.array_distinct(F.transform(names, lambda n: F.substring_index(n, " ", -1)))
+    again = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(last, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(text.rlike(f"{TITLES}|{KNOWN}") & (F.size(last) > 0), again).otherwise(F.lit(ENTITY))
+
+
 def entities(text: Column) -> Column:
     """All personal data in a text, in order."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, pattern(text), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def distinct_key(docs: DataFrame, key: str) -> str:
@@ -133,7 +151,7 @@ def replaced(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), entities(F.coalesce("text", F.lit(""))).alias("found"))
     text = F.array_join(
         F.zip_with(
-            F.split(F.col("row.text"), ENTITY, -1),
+            F.split(F.col("row.text"), pattern(F.col("row.text")), -1),
             F.transform("found", lambda e: surrogate(e, key)),
             lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))),
         ),

@@ -258,3 +258,21 @@ def test_texts_without_marks_are_like_their_edited_selves_for_any_ids(spark):
         assert rows[ids[i]].edited_sha256 == hashlib.sha256((text[: len(text) - cut] + beyond[:cut]).encode()).hexdigest()
         if ids[i] is not None:  # the last text repeats itself, so that it has few different leaves
             assert 0.35 < rows[ids[i]].near_edited < 0.8
+
+
+def test_names_without_titles_later_mentions_and_national_phones(spark):
+    # people and numbers are made up for the test
+    texts = [
+        "Dr. Anna Weber called.",
+        "Yesterday John Smith left. Smith was tired, and Smithson was not.",
+        "Mr. John Smith wrote; later Smith rang 030 1234567 or 06 12 34 56 78.",
+        "The river was calm in 2019 and 2020.",
+    ]
+    rows = [r.text for r in private_data.replaced(table(spark, texts), "k").orderBy("doc_id").collect()]
+    for gone in ("Anna", "Weber", "John", "Smith ", "1234567", "12 34 56"):
+        assert not any(gone in text for text in rows)
+    words = rows[1].split()
+    surname = words[2]
+    assert words[4] == surname and rows[1].endswith("and Smithson was not.")
+    assert rows[2].split()[2] == f"{surname};" or rows[2].split()[2] == surname
+    assert rows[2].count(surname) == 2 and rows[0].startswith("Dr. ") and rows[3] == texts[3]
