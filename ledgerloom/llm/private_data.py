@@ -29,6 +29,8 @@ FIRST_NAMES = (
 )
 TITLES = "(?:" + "|".join(sorted(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES, key=len, reverse=True)) + ")"
 KNOWN = "(?:" + "|".join(name for names in FIRST_NAMES for name in names) + ")"
+#: Where a name may start; looking at one letter first spares most words the whole list.
+START = r"(?<!\p{L})(?=[\p{Lu}гд])"
 NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 
 #: What counts as personal data, in order of precedence. No pattern has a capturing group or matches nothing.
@@ -41,11 +43,11 @@ PATTERNS = {
     r"|(?<![0-9A-Za-z.,-])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9A-Za-z-])|(?<![0-9A-Za-z.,-])0[1-9][0-9]{1,3}[ /][0-9]{6,8}(?![0-9A-Za-z-])",
     "number": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{TITLES}\.? (?:{TITLES}\.? )*{NAME}(?: {NAME})*|{KNOWN}(?: {NAME})+)",
+    "name": rf"{START}(?:{TITLES}\.? (?:{TITLES}\.? )*{NAME}(?: {NAME})*|{KNOWN}(?: {NAME})+)",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: Every entity has a digit, an @, a title or a known first name; texts without them are passed on as they are.
-HINT = f"[0-9@]|{TITLES}|{KNOWN}"
+HINT = f"[0-9@]|{START}(?:{TITLES}|{KNOWN})"
 
 #: Characters that replace each other: the surrogate keeps digits, vowels, consonants, case and script.
 CLASSES = (
@@ -124,7 +126,7 @@ def pattern(text: Column) -> Column:
     names = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
     last = F.array_distinct(F.transform(names, lambda n: F.substring_index(n, " ", -1)))
     again = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(last, "|"), F.lit(r")(?!\p{L})"))
-    return F.when(text.rlike(f"{TITLES}|{KNOWN}") & (F.size(last) > 0), again).otherwise(F.lit(ENTITY))
+    return F.when(text.rlike(f"{START}(?:{TITLES}|{KNOWN})") & (F.size(last) > 0), again).otherwise(F.lit(ENTITY))
 
 
 def entities(text: Column) -> Column:
