@@ -20,7 +20,7 @@ from ledgerloom.plans.stream_jobs import document_store_sync
 from ledgerloom.plans.ledger import DERIVED_TABLES, LedgerModel
 from ledgerloom.sources import stream as S
 from ledgerloom.sources.logs import LedgerLogs
-from ledgerloom.sources.tables import LOG_TABLES, read_stream
+from ledgerloom.sources.tables import BY_SIZE, LOG_TABLES, read_stream
 from ledgerloom.streaming import ledger_stream as L
 from ledgerloom.streaming.ledger_state import LedgerState
 
@@ -134,6 +134,17 @@ def test_a_small_batch_reads_and_writes_its_buckets_only(spark):
     assert second.read("deposits").where("transaction_hash = 'new'").select("total_shares", "deliveries").first() == ("2", 2)
 
 
+def test_small_batches_write_what_they_change(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    upsert_log(spark, root, "deposits", spark.createDataFrame([deposit(f"d{i}", 1000 + i, i) for i in range(400)], DEPOSIT))
+    for i in range(4):  # each replaces one event and adds one
+        store = upsert_log(spark, root, "deposits", spark.createDataFrame([deposit("d7", 1007, 900 + i, arrival=10 + i), deposit(f"new{i}", 2000, 1)], DEPOSIT))
+    assert store.read("deposits").count() == 404
+    assert [r.total_shares for r in store.read("deposits").where("transaction_hash = 'd7'").collect()] == ["903"]
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").schema("assets string").parquet(f"{root}/deposits").where("assets is not null")
+    assert written.count() == 408
+
+
 def test_a_growing_table_gets_more_buckets(spark, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
     store = BucketedTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
@@ -144,6 +155,13 @@ def test_a_growing_table_gets_more_buckets(spark, monkeypatch):
     assert store.rows_of("t", spark.range(3), ["id"]).count() == 3
 
 
+def test_small_files_share_a_batch_when_read_by_size(spark, small_dir):
+    d, read = make_split_dir(small_dir), []
+    query = read_stream(spark, d, "stream_entries", BY_SIZE).writeStream.foreachBatch(lambda rows, _: read.append(rows.count()))
+    query.option("checkpointLocation", f"{d}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert read == [spark.read.parquet(f"{d}/stream_entries-*.parquet").count()]
+
+
 @pytest.mark.parametrize("folder", [True, False])
 def test_tables_stream_as_files_and_as_folders(spark, small_dir, folder):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
