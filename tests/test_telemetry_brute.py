@@ -5,9 +5,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
 from ledgerloom.plans import telemetry_jobs as T
+from ledgerloom.sources.logs import LedgerLogs
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +95,11 @@ def test_outcome_rates_grid(spark, sf_dir, log):
             want.append((t.to_pydatetime(), et, int(n), 100.0 * (n - good) / n if n else 0.0, 100.0 * good / n if n else 0.0))
     _, got = spark_rows(T.outcome_rates(spark, sf_dir))
     assert_same_rows(got, want, rel=1e-9)
+
+
+def test_holders_are_counted_in_sketches_that_grow_with_them(spark, small_dir):
+    got = T.approx_distinct_holders(spark, small_dir)
+    # a fixed-size buffer for every term would fill a task's memory
+    assert "ObjectHashAggregate" in got._jdf.queryExecution().executedPlan().toString()
+    logs = LedgerLogs.read(spark, small_dir).deposits.groupBy("term_id").agg(F.count_distinct("receiver_key").alias("n"))
+    assert got.count() and got.join(logs, "term_id").where("abs(holders - n) > 0.05 * n").count() == 0
