@@ -145,6 +145,16 @@ def test_small_batches_write_what_they_change(spark):
     assert written.count() == 408
 
 
+def test_a_large_table_is_written_once_and_by_many_tasks(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = BucketedTables(spark, root)
+    store.create("t", spark.range(0, 1000, 1, 8), ["id"], 2)
+    assert len(store.read("t").inputFiles()) == 16  # each task adds to each bucket
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    store = upsert_log(spark, root, "deposits", spark.createDataFrame([deposit(f"d{i}", 1000 + i, i) for i in range(100)], DEPOSIT))
+    assert store.tables["deposits"]["buckets"] >= 10 and len(os.listdir(f"{root}/deposits")) == 1
+
+
 def test_a_growing_table_gets_more_buckets(spark, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
     store = BucketedTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
