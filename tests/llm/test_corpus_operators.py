@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -137,6 +138,44 @@ def test_lines_stay_once(spark):
     assert rows == {0: texts[0], 1: "yes", 2: "second text only here"}
 
 
+def edits(a, b):
+    """Edit distance in words."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_all_similar_lines_are_linked(spark):
+    rng = random.Random(5)
+    passage = [f"common{i}" for i in range(9)]
+    lines = []
+    for family in range(30):
+        size = rng.choice([9, 10, 12, 19, 20, 31, 45, 90, 130])
+        # all lines share a passage, so that the least of those that do is similar to few of them
+        first = (passage + [f"w{rng.randrange(10**6)}" for _ in range(size)])[: max(size, 9)] if family % 2 else [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        lines.append(first)
+        for _ in range(4):
+            line = list(rng.choice(lines[-3:]))
+            for k in range(max(1, len(line) // 10)):  # spread out, so that no long run stays whole
+                at = min(len(line) - 1, (2 * k + 1) * len(line) // (2 * max(1, len(line) // 10)))
+                line[at : at + rng.randrange(2)] = [f"new{rng.randrange(10**6)}"] * rng.randrange(2)
+            lines.append(line)
+    lines = [list(t) for t in dict.fromkeys(map(tuple, lines))]
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            most = max(len(a), len(b)) // 10
+            if root[i] != root[j] and abs(len(a) - len(b)) <= most and edits(a, b) <= most:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    rows = repeated_lines.deduplicated(table(spark, [" ".join(line) for line in lines])).collect()
+    assert {r.doc_id for r in rows if not r.n_removed} == set(root)
+    assert 30 <= len(set(root)) < len(lines) / 2
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # invented personal data
     texts = ["Mail ann.lee7@mail.example.com or +1 (974) 555-3436.", "ANN: ann.lee7@mail.example.com, 10.20.30.40", "Mr. John Smith paid with 4735 9806 1548 8112"]
