@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from builders import ATOM, BOB, DEPOSIT, PRICE, REDEEM, TRIPLE, atom, deposit, price, redeem, triple
 from frames import assert_same_rows, spark_rows
-from ledgerloom.plans import buckets, storage
+from ledgerloom.plans import buckets, ingest_jobs, storage
 from ledgerloom.plans.buckets import BucketedTables
 from ledgerloom.plans.ingest_jobs import upsert_log
 from ledgerloom.plans.stream_jobs import document_store_sync
 from ledgerloom.plans.ledger import DERIVED_TABLES, LedgerModel
 from ledgerloom.sources import stream as S
-from ledgerloom.sources.logs import LedgerLogs
+from ledgerloom.sources.logs import LedgerLogs, merge_deliveries
 from ledgerloom.sources.tables import BY_SIZE, LOG_TABLES, read_stream
 from ledgerloom.streaming import ledger_stream as L
 from ledgerloom.streaming.ledger_state import LedgerState
@@ -124,6 +124,19 @@ def test_corrected_and_late_events_equal_a_rebuild(spark):
     assert_equals_rebuild(ledger, LedgerModel(LedgerLogs.from_raw(*[logs[log] for log in LOGS])))
 
 
+def test_a_new_log_shuffles_only_events_delivered_again(spark, monkeypatch):
+    rows = [deposit(f"d{i}", 1000 + i, i) for i in range(50)] + [deposit("d7", 1007, 99, arrival=9)]
+    rows = spark.createDataFrame(rows, DEPOSIT)
+    unclear = rows.limit(1).selectExpr(*[f"CAST(null AS {t}) AS {c}" if c in ("transaction_hash", "created_at") else c for c, t in rows.dtypes])
+    rows = rows.unionByName(unclear)
+    monkeypatch.setattr(ingest_jobs, "FEW_EVENTS", 0)
+    merged = []
+    monkeypatch.setattr(ingest_jobs, "merge_deliveries", lambda stored, batch: merged.append(batch) or merge_deliveries(stored, batch))
+    store = upsert_log(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "deposits", rows)
+    assert merged[-1].count() == 3
+    assert sorted(map(str, store.read("deposits").collect())) == sorted(map(str, merge_deliveries(None, rows).collect()))
+
+
 def test_a_small_batch_reads_and_writes_its_buckets_only(spark):
     many = [deposit(f"d{i}", 1000 + i, i, term=f"0x{i % 50:02x}") for i in range(400)]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
