@@ -124,6 +124,27 @@ def test_corrected_and_late_events_equal_a_rebuild(spark):
     assert_equals_rebuild(ledger, LedgerModel(LedgerLogs.from_raw(*[logs[log] for log in LOGS])))
 
 
+def test_many_keys_give_the_rows_of_a_rebuild_too(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "FEW_KEYS", 0)
+    monkeypatch.setattr(ingest_jobs, "FEW_EVENTS", 0)
+    test_corrected_and_late_events_equal_a_rebuild(spark)
+
+
+def test_rows_without_a_key_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "FEW_KEYS", 2)
+    store = BucketedTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.create("t", spark.range(100).selectExpr("id", "0 AS n"), ["id"], 2)
+    store.replace("t", spark.range(5).selectExpr("id", "1 AS n"), spark.range(6))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = store.rows_of("t", spark.range(3, 8), ["id"])
+        assert sorted(map(tuple, found.collect())) == [(3, 1), (4, 1), (6, 0), (7, 0)]
+        assert store.read("t").count() == 99
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_new_log_shuffles_only_events_delivered_again(spark, monkeypatch):
     rows = [deposit(f"d{i}", 1000 + i, i) for i in range(50)] + [deposit("d7", 1007, 99, arrival=9)]
     rows = spark.createDataFrame(rows, DEPOSIT)
