@@ -16,11 +16,11 @@ from frames import assert_same_rows, spark_rows
 from ledgerloom.plans import buckets, ingest_jobs, storage
 from ledgerloom.plans.buckets import BucketedTables
 from ledgerloom.plans.ingest_jobs import upsert_log
-from ledgerloom.plans.stream_jobs import document_store_sync
+from ledgerloom.plans.stream_jobs import document_store_sync, incremental_triple_rollups, incremental_vault_term
 from ledgerloom.plans.ledger import DERIVED_TABLES, LedgerModel
 from ledgerloom.sources import stream as S
 from ledgerloom.sources.logs import LedgerLogs, merge_deliveries
-from ledgerloom.sources.tables import BY_SIZE, LOG_TABLES, read_stream
+from ledgerloom.sources.tables import BY_SIZE, LOG_TABLES, Tables, read_stream
 from ledgerloom.streaming import ledger_stream as L
 from ledgerloom.streaming.ledger_state import LedgerState
 
@@ -145,6 +145,18 @@ def test_rows_without_a_key_are_not_shuffled(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_replaced_rows_are_returned_as_stored(spark):
+    store = BucketedTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.create("t", spark.range(100).selectExpr("nullif(id, 7) AS id", "0 AS n"), ["id"], 2)
+    rows = spark.range(3, 9).selectExpr("nullif(id, 7) AS id", "1 AS n")
+    for new in (rows, rows.where("id is null"), rows.limit(0)):
+        written = store.replace("t", new, rows)
+        assert written.columns == ["id", "n"]
+        want = sorted(map(str, new.collect()))
+        assert sorted(map(str, written.collect())) == sorted(map(str, store.rows_of("t", rows, ["id"]).collect())) == want
+    assert store.read("t").count() == 94
+
+
 def test_a_new_log_shuffles_only_events_delivered_again(spark, monkeypatch):
     rows = [deposit(f"d{i}", 1000 + i, i) for i in range(50)] + [deposit("d7", 1007, 99, arrival=9)]
     rows = spark.createDataFrame(rows, DEPOSIT)
@@ -220,6 +232,26 @@ def test_tables_stream_as_files_and_as_folders(spark, small_dir, folder):
     assert sum(read) == entries.count() and len(read) == (2 if folder else 1)
 
 
+@pytest.mark.parametrize("job", [incremental_vault_term, incremental_triple_rollups])
+def test_results_come_from_elements_that_were_parsed_once(spark, small_dir, job):
+    assert not [f for f in job(spark, small_dir).inputFiles() if "stream_entries" in f]
+
+
+def test_stored_elements_are_those_of_the_entries(spark, small_dir):
+    base = Tables(spark, small_dir)
+    entries = base.stream_entries
+    odd = [None, "", "not json", '{"event_name": "Odd", "event_data": [{"a": 1.50}, null]}', '{"event_name": "Deposited", "event_data": {"termId": 7}}']  # made up
+    for i, body in enumerate(odd):
+        row = entries.limit(1).withColumns({"entry_id": F.lit(f"odd-{i}"), **{c: F.lit(body) for c in S.BODY_FIELDS}})
+        entries = entries.unionByName(row)
+    ledger = LedgerState(tempfile.mkdtemp(prefix="run-", dir="/tmp"), base, (), LOG_TABLES)
+    stored, (typed, checked, _) = L.take_in(ledger, entries, 0), L.split_batch(entries)
+    for rows, want in [(S.typed_log_rows(stored, name), typed[S.SPECS[name].log_table]) for name in S.SPECS] + [(S.generic_log_rows(stored), typed["generic_events"])]:
+        assert_same_rows(spark_rows(rows)[1], spark_rows(want)[1])
+    assert_same_rows(spark_rows(stored.drop("element"))[1], spark_rows(checked.drop("element"))[1])
+    assert L.take_in(ledger, entries, 0) is None
+
+
 def test_documents_are_nested_and_appended_once(spark, small_dir):
     d, root = make_split_dir(small_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     last = os.path.join(d, "stream_entries-2.parquet")
