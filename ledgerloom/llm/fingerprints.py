op3_merkle_fingerprints: match letters at once when texts are cut into clauses

Symptom: Fingerprints spent nearly all their CPU time in the pattern that cuts texts into clauses.
Evidence: Over 10,000 documents the pattern took 6.1 of 6.1 seconds. With ASCII marks only it took 0.24, so the time went into comparing each letter with every Chinese and Japanese mark.
Fix: The same set of characters now names most letters first, so that they match without these comparisons. Clauses and hashes are unchanged; a test compares the set with the marks character by character.
Effect: at 0.6 GB of input CPU 2177 -> 855 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 86 -> 30 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 22872 -> 6936 s, shuffle 10.97 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 12.29 GB, longest task 86 -> 29 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 856 -> 396 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -15,11 +15,14 @@ from ledgerloom.llm.stored import NO_ID, documents, stored
 
 #: A paragraph: a line with its line break.
 PARAGRAPH = r"[^\n]*+\n|[^\n]++"
+MARKS = ".,;:!?|。，、；：！？"
+#: Any character but marks and line breaks. Most letters are also named, and first, because they then match
+#: at once instead of being compared with every mark, which takes several times as long.
+INSIDE = rf"[[a-z\x20][\u3003-\uff00][^{MARKS}\n]]"
 #: A leaf: a clause with the marks and spaces after it. A clause of over 64 characters also ends
 #: after a word in e, n or s or after a frequent Chinese or Japanese particle, so that the text
 #: itself decides where, and an edit moves only the ends near it; without any, after 256 characters.
-MARKS = ".,;:!?|。，、；：！？"
-CLAUSE = rf"(?:[^{MARKS}\n]{{64,256}}?(?:[ens]\x20|[的是了在のはをに])|[^{MARKS}\n]{{1,256}}+)[{MARKS}\s]*+|[{MARKS}\s]++"
+CLAUSE = rf"(?:{INSIDE}{{64,256}}?(?:[ens]\x20|[的是了在のはをに])|{INSIDE}{{1,256}}+)[{MARKS}\s]*+|[{MARKS}\s]++"
 #: Paragraphs in a section.
 SECTION = 8
 

@@ -208,6 +208,13 @@ def test_repositories_and_owners_decide_together(spark):
     assert all((rows[i].spans, rows[i].live_spans, rows[i].example_spans) == ("owned:4:31", "owned:4:31", "") for i in (20, 21))
 
 
+def test_letters_named_first_leave_the_inside_of_a_clause_as_it_is(spark):
+    """Every character counts as inside a clause, unless it is a mark or a line break."""
+    chars = [chr(i) for i in range(0x11000) if not 0xD800 <= i < 0xE000]
+    inside = spark.createDataFrame([("".join(chars),)], "text string").select(F.regexp_extract_all("text", F.lit(fingerprints.INSIDE), F.lit(0))).first()[0]
+    assert inside == [c for c in chars if c not in fingerprints.MARKS + "\n"]
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     texts = ["One. Two, three.\nFour.", "One. Two, three.\nFour.", "One. Two, three.\nFive."]
     rows = fingerprints.fingerprinted(table(spark, texts)).orderBy("doc_id").collect()
